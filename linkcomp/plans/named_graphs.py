@@ -323,6 +323,7 @@ def delivery_duplicate_report(links: DataFrame) -> DataFrame:
         .groupBy("graph_name").agg(
             F.sum("n").alias("n_rows"),
             F.sum(F.col("n") - 1).alias("n_exact_repeats"),
+            F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("n"))), F.lit(0)).alias("n_self_loop_rows"),
         )
     )
     both = (
@@ -332,12 +333,11 @@ def delivery_duplicate_report(links: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("graph_name", "hi", "lo").agg(F.count(F.lit(1)).alias("dirs"))
         .where(F.col("dirs") == 2)
-        .groupBy("graph_name").agg(F.count(F.lit(1)).alias("n_both_directions"))
+        .groupBy(F.col("graph_name").alias("both_graph")).agg(F.count(F.lit(1)).alias("n_both_directions"))
     )
-    loops = g.groupBy("graph_name").agg(F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("n_self_loop_rows"))
+    # The NULL graph is a group of its own, so the join matches NULL to NULL.
     return (
-        copies.join(loops, "graph_name", "left")
-        .join(both, "graph_name", "left")
+        copies.join(both, copies.graph_name.eqNullSafe(both.both_graph), "left")
         .select(
             F.col("graph_name").alias("graph"), "n_rows", "n_exact_repeats",
             F.coalesce("n_both_directions", F.lit(0)).alias("n_both_directions"),
