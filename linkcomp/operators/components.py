@@ -130,9 +130,11 @@ class ComponentsRun:
     """One run of the component rounds over an edge table.
 
     ``work_dir`` holds ``nodes`` (every non-null endpoint), two state slots
-    that alternate between rounds, and ``progress`` (one record per finished
-    round). A new run over an existing ``work_dir`` with progress resumes
-    after the last finished round; the caller must pass the same edges.
+    that alternate between rounds, and, when the caller names the folder,
+    ``progress`` (one record per finished round). A new run over a named
+    ``work_dir`` with progress resumes after the last finished round; the
+    caller must pass the same edges. Without a named folder the run uses a
+    fresh one under the checkpoint root.
     """
 
     def __init__(self, edges: DataFrame, keys: Sequence[str] = (), src: str = "src",
@@ -171,6 +173,11 @@ class ComponentsRun:
         ]
 
     def _save_progress(self, rec: RoundRecord) -> None:
+        self.records.append(rec)
+        if not self._resumable:
+            # A fresh folder cannot be found again by a later run, so its
+            # progress only needs to live in memory.
+            return
         row = self.spark.createDataFrame(
             [(rec.iteration, rec.new_pairs, rec.dropped_pairs, rec.n_pairs, rec.converged)],
             "iteration int, new_pairs bigint, dropped_pairs bigint, n_pairs bigint, converged boolean",
@@ -178,7 +185,6 @@ class ComponentsRun:
         row.coalesce(1).write.mode("overwrite").parquet(
             f"{self._progress_path}/round={rec.iteration:03d}"
         )
-        self.records.append(rec)
 
     # -- the rounds -----------------------------------------------------------
     def prepare(self) -> None:
