@@ -195,9 +195,13 @@ class ComponentsRun:
         if not self.records:
             endpoint_nodes(self.edges, self.keys, self.src, self.dst).write.mode(
                 "overwrite").parquet(self._nodes_path)
-            oriented_pairs(self.edges, self.keys, self.src, self.dst).write.mode(
-                "overwrite").parquet(self._slot(0))
-            n = self._state(0).count()
+            metrics = Observation("components_round_0")
+            (
+                oriented_pairs(self.edges, self.keys, self.src, self.dst)
+                .observe(metrics, F.count(F.lit(1)).alias("n_pairs"))
+                .write.mode("overwrite").parquet(self._slot(0))
+            )
+            n = metrics.get["n_pairs"]
             self._save_progress(RoundRecord(0, n, 0, n, False))
         self._prepared = True
 
