@@ -43,8 +43,25 @@ def fresh_work_dir(spark: SparkSession, job: str, base: str | None = None) -> st
     return f"{root}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool | None:
+    """Ask the path's Hadoop file system whether ``path`` exists; None if the
+    session gives no access to it (a remote Spark Connect client)."""
+    try:
+        jvm, jsc = spark.sparkContext._jvm, spark.sparkContext._jsc
+    except Exception:
+        return None
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True if a Parquet table can be read at ``path``."""
+    """True if a Parquet table can be read at ``path``.
+
+    A missing path is ruled out with a file-system check first, so probing for
+    a table that is not there yet does not run (and log) a failed read.
+    """
+    if _path_exists(spark, path) is False:
+        return False
     try:
         spark.read.parquet(path).schema
         return True
