@@ -130,3 +130,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, *, keep: Sequence[str]
                                    "items": F.array_union("items", "new_items")})
     return state.select("kept.*", "n_words", F.array_sort("hits").alias("hits"),
                         F.array_sort("items").alias("items"))
+
+
+def clean_documents(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` without a word in a passage of the benchmark, with their columns."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    found = benchmark_hits(rows, benchmark, keep=["row"], text="text", **options)
+    return found.where(F.size("hits") == 0).select("row.*")

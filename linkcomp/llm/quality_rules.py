@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 #: White space that ends a word, as a character class and as plain characters.
 SPACE, SPACES = r"[ \t-\r]+", " \t\n\x0b\f\r"
+SYMBOL = r"[#*$%&|<>]"
 
 #: English insults; texts that use several are abuse, not prose.
 INSULTS = ("clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum",
@@ -81,6 +82,21 @@ def _n_repeat_words(windows: Column) -> Column:
     return F.get(F.transform(F.array(placed), covered), 0)
 
 
+def _computed_once(df: DataFrame) -> DataFrame:
+    """``df`` with its columns behind a generator. Later expressions and filters then
+    read their values, where the optimizer would otherwise repeat how they are made."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def _n_insults(text: str) -> Column:
+    """Insults that stand as words. A plain search goes first, as few texts have any."""
+    lower = F.lower(text)
+    any_found = F.lit(False)
+    for word in INSULTS:
+        any_found = any_found | F.contains(lower, F.lit(word))
+    return F.when(any_found, F.regexp_count(lower, F.lit(rf"\b({'|'.join(INSULTS)})\b"))).otherwise(0)
+
+
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` as one struct column ``row``, with the measurements of its text."""
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -88,24 +104,24 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     rows = rows.select("row", "text", words.alias("words"), lines.alias("lines"))
-    windows = F.transform(
-        F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
-        lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
-    n = lambda found: F.char_length(found).cast("bigint")
+    # The last two windows lack words, so they are like no other.
+    windows = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
+    symbols = lambda pattern: F.when(F.col("text").rlike(SYMBOL), F.regexp_count("text", F.lit(pattern))) \
+        .otherwise(0).cast("bigint")
     rows = rows.select(
         "row", windows.alias("windows"),
         F.size("words").cast("bigint").alias("n_words"),
-        n(F.array_join("words", "")).alias("word_chars"),
-        F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
+        F.char_length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
+        symbols(SYMBOL).alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.size("lines").cast("bigint").alias("n_lines"),
-        F.regexp_count("text", F.lit(r"(?<![^ \t-\r])[#*$%&|<>](?![^ \t-\r])")).cast("bigint").alias("n_bare_symbols"),
+        symbols(rf"{SYMBOL}(?<![^ \t-\r].)(?![^ \t-\r])").alias("n_bare_symbols"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("bigint").alias("n_capitals"),
-        F.regexp_count("text", F.lit(rf"(?i)\b({'|'.join(INSULTS)})\b")).cast("bigint").alias("n_insults"),
+        _n_insults("text").cast("bigint").alias("n_insults"),
     )
     some_repeat = F.size(F.array_distinct("windows")) < F.size("windows")
     repeats = F.when(some_repeat, _n_repeat_words(F.col("windows"))).otherwise(0)
-    return rows.withColumn("n_repeat_words", repeats.cast("bigint")).drop("windows")
+    return _computed_once(rows.withColumn("n_repeat_words", repeats.cast("bigint")).drop("windows"))
 
 
 def rule_ledger(docs: DataFrame, *, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:

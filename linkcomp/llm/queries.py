@@ -13,13 +13,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcomp.llm import decontamination, quality_rules, secret_scan, simhash_dedup, token_counts, warc
+from linkcomp.llm import (
+    decontamination, html_text, line_dedup, packing, quality_classifier, quality_rules, secret_scan, simhash_dedup,
+    token_counts, warc,
+)
 from linkcomp.sources.tables import read_table
 from linkcomp.workspace import fresh_work_dir
 
 #: File in ``$TOKENIZER_DIR`` whose tokens are counted.
 TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENS = 512
+#: Characters of a packed sequence.
+SEQUENCE_CHARS = 8192
+#: Score from which a document counts as good.
+GOOD = 0.3
 
 
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +38,11 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         (~base).alias("base_failed"), (base & quality_rules.passes(quality_rules.PROSE)).alias("kept"), "failed_rules")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -53,6 +65,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type", warc.record_key("refers_to").try_cast("bigint").alias("refers_to"))
 
 
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bin and offset of every document in sequences of one length."""
+    return packing.packed(read_table(spark, data_dir, "documents"), SEQUENCE_CHARS)
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document occurs in the benchmark, and in which items."""
     hits = decontamination.benchmark_hits(
@@ -62,6 +79,20 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, without the passages that an earlier document has too."""
+    return line_dedup.without_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by a classifier that never saw the labels of a fifth of them."""
+    held_out = lambda: F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(5)) == 0
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    model = quality_classifier.train(docs, labels.where(~held_out()))
+    scores = quality_classifier.quality_scores(docs, model)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
 def _spans(findings: Column) -> Column:
     """Findings as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ",")

@@ -162,6 +162,31 @@ def near_links(fingerprints: DataFrame, work_dir: str, radius: int = 2, crowded:
     return rows.mapInArrow(search, "src bigint, dst bigint")
 
 
+def _with_fingerprints(docs: DataFrame, keep: Sequence[str], text: str, shingle: int, path: str) -> DataFrame:
+    """``keep..., fingerprint`` of every row, stored at ``path``."""
+    def start():
+        return lambda texts: [[fingerprint(t, shingle) for t in texts]]
+
+    map_texts(docs, keep, text, "fingerprint bigint", start).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _classes(prints: DataFrame, first: Column, radius: int, work_dir: str) -> DataFrame:
+    """``fingerprint, first``: for each distinct fingerprint the smallest value of
+    ``first`` among all rows that its links reach, its own included."""
+    spark = prints.sparkSession
+    prints.groupBy("fingerprint").agg(F.min(first).alias("first")).write.parquet(f"{work_dir}/distinct")
+    distinct = spark.read.parquet(f"{work_dir}/distinct")
+    near_links(distinct, work_dir, radius).write.parquet(f"{work_dir}/links")
+    groups = connected_components(spark.read.parquet(f"{work_dir}/links"), work_dir=f"{work_dir}/components")
+    members = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    smallest = members.groupBy("component").agg(F.min("first").alias("first"))
+    members.select("fingerprint", "component").join(smallest, "component").select(
+        "fingerprint", "first").write.parquet(f"{work_dir}/classes")
+    return spark.read.parquet(f"{work_dir}/classes")
+
+
 def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
                     radius: int = 2, work_dir: str | None = None) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
@@ -172,23 +197,25 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     any other. Rows without an id take part and get the component of their text,
     which is NULL if no document in it has an id. Repeated rows each give a row.
     """
-    spark = docs.sparkSession
-    work_dir = fresh_work_dir(spark, "simhash", work_dir)
+    work_dir = fresh_work_dir(docs.sparkSession, "simhash", work_dir)
+    keyed = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    prints = _with_fingerprints(keyed, ["doc_id"], "text", shingle, f"{work_dir}/fingerprints")
+    classes = _classes(prints, F.col("doc_id"), radius, work_dir)
+    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
-    def start():
-        return lambda texts: [[fingerprint(t, shingle) for t in texts]]
 
-    keyed = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    map_texts(keyed, ["doc_id"], "text", "fingerprint bigint", start).write.parquet(f"{work_dir}/fingerprints")
-    prints = spark.read.parquet(f"{work_dir}/fingerprints")
-    prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).write.parquet(f"{work_dir}/distinct")
-    distinct = spark.read.parquet(f"{work_dir}/distinct")
+def without_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", shingle: int = 3,
+                            radius: int = 2, work_dir: str | None = None) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates, with its columns.
 
-    near_links(distinct, work_dir, radius).write.parquet(f"{work_dir}/links")
-    groups = connected_components(spark.read.parquet(f"{work_dir}/links"), work_dir=f"{work_dir}/components")
-    members = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members.join(smallest, "component").select("fingerprint", "component_id").write.parquet(f"{work_dir}/classes")
-    return prints.join(spark.read.parquet(f"{work_dir}/classes"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    Groups are those of :func:`near_duplicates`. The row with the smallest id
+    stays; rows without an id come last, and of rows with the same id any one stays.
+    """
+    work_dir = fresh_work_dir(docs.sparkSession, "simhash", work_dir)
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_no"),
+                       F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    # Row numbers hold because they are stored with the rows.
+    stored = _with_fingerprints(rows, ["row", "row_no", "id"], "text", shingle, f"{work_dir}/fingerprints")
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_no")
+    chosen = _classes(stored, order, radius, work_dir).select("first.row_no").distinct()
+    return stored.join(chosen, "row_no", "left_semi").select("row.*")
