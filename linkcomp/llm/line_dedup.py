@@ -23,7 +23,7 @@ from linkcomp.llm.texts import map_texts
 from linkcomp.workspace import fresh_work_dir
 
 #: Words from which a line is a chunk of its own.
-LONG_LINE = 12
+LONG_LINE = 5
 #: One in so many places between short lines ends a chunk.
 MEAN_SHORT_LINES = 2
 
@@ -137,7 +137,7 @@ def without_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text:
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for t, total, ms in zip(*(c.to_pylist() for c in batch.columns[-3:])):
+            for t, total, ms in zip(*(c.to_pylist() for c in batch.columns[1:])):
                 if ms:
                     ms = [m for m in ms if m["hash"] not in spared]
                     lines = t.split("\n")
@@ -145,9 +145,8 @@ def without_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text:
                         del lines[first:end]
                     t = "\n".join(lines)
                 texts.append(t)
-            columns = batch.columns[:-3]
+            columns = batch.column(0).flatten()
             columns[place] = pa.array(texts, columns[place].type)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return marked.select("row.*", F.col("text").alias("_text"), F.col("total").alias("_total"),
-                         F.col("marks").alias("_marks")).mapInArrow(cleaned, schema)
+    return marked.select("row", "text", "total", "marks").mapInArrow(cleaned, schema)

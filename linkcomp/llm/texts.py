@@ -25,7 +25,7 @@ def map_texts(df: DataFrame, keep: Sequence[str], text: str, result: str,
     texts (None where NULL) into one list of values per result column. Rows
     keep their order and number, so nothing is shuffled.
     """
-    rows = df.select(*keep, F.col(text).cast("string").alias("text"))
+    rows = df.select(*keep, F.col(text).cast("string").alias("the text"))
     fields = T.StructType.fromDDL(result).fields
     schema = T.StructType([*rows.schema.fields[:-1], *fields])
 
