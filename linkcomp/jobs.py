@@ -97,10 +97,12 @@ def preview_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return wg.preview_edges(_links(spark, data_dir))
 
 
-def write_components_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the mapping of all links as CSV sorted by node; returns the file read back."""
+def write_components_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         overwrite: bool = False) -> DataFrame:
+    """Export the mapping of all links as CSV sorted by node; returns the file read back.
+    Fails if ``out_dir`` exists, unless told to ``overwrite`` it."""
     path = _out(spark, out_dir, "components-csv")
-    wg.write_components_csv(connected_components(spark, data_dir), path, mode="overwrite")
+    wg.write_components_csv(connected_components(spark, data_dir), path, mode="overwrite" if overwrite else "error")
     return spark.read.schema("node bigint, component bigint").option("header", True).csv(path)
 
 
@@ -292,8 +294,11 @@ def read_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return ef.read_stored_edge_list(_lines(spark, data_dir), on_malformed="drop")
 
 
-def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ef.malformed_line_quarantine(_lines(spark, data_dir))
+def malformed_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store well-formed lines as ``edges`` and the others as ``quarantine``, which is returned."""
+    path = _out(spark, out_dir, "edge-lines")
+    ef.split_quarantine(_lines(spark, data_dir), f"{path}/edges", f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/quarantine")
 
 
 def edge_file_components(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,11 +16,12 @@ if there is none):
 * small star emits ``(u, low(u))`` for each ``u`` and ``(v, low(u))`` for each
   pair ``(u, v)`` with ``v != low(u)``, without repeats.
 
-A round is one of each. The run stops when a round leaves the state unchanged;
-each node then points at its component's smallest id. Each half-round is one
-``min`` aggregation (combined map-side) and one equi-join, so no node's
-neighbours are ever gathered into one row, and a hub's rows can be split by
-adaptive skew handling.
+A round is one of each. The run stops when a round leaves the state unchanged,
+which shows in its checksum; each node then points at its component's smallest
+id. Each half-round is one ``min`` aggregation (combined map-side) and one
+equi-join, so no node's neighbours are ever gathered into one row. Both sides of
+each join have a shuffle of their own, so adaptive execution can split the rows
+of a hub over several tasks.
 
 Each round's state is written as Parquet into a work folder (by default a
 fresh folder under ``spark.checkpoint.dir``). That cuts the plan between
@@ -31,7 +32,7 @@ stopped run resume from its last finished round.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -60,6 +61,19 @@ def id_column(df: DataFrame, name: str) -> Column:
     raise TypeError(f"column {name!r} has type {dtype.simpleString()}; ids must be integers")
 
 
+def own_shuffle(column: str) -> Column:
+    """``column`` as an expression of the same value that hides how its rows are partitioned.
+
+    An aggregate that is joined on its grouping key goes into the join without a
+    shuffle in between, and adaptive execution then can't split a hot key there."""
+    return F.col(column).bitwiseXOR(F.lit(0))
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that tells two sets of rows apart, whatever their order."""
+    return F.coalesce(F.sum(F.xxhash64(*columns).cast("decimal(20,0)")), F.lit(0)).cast("string")
+
+
 def endpoint_nodes(edges: DataFrame, keys: Sequence[str] = (), src: str = "src",
                    dst: str = "dst") -> DataFrame:
     """Distinct non-null ids over both endpoint columns: ``keys..., node``."""
@@ -90,7 +104,7 @@ def large_star(state: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     keys = list(keys)
     low = (
         state.groupBy(*keys, "src").agg(F.min("dst").alias("low"))
-        .withColumnRenamed("src", "dst")
+        .select(*keys, own_shuffle("src").alias("dst"), "low")
     )
     return (
         state.join(low, [*keys, "dst"], "left")
@@ -102,7 +116,7 @@ def small_star(state: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Point each node and its smaller neighbours at the node's lowest
     neighbour. Distinct pairs, ``src > dst``."""
     keys = list(keys)
-    low = state.groupBy(*keys, "src").agg(F.min("dst").alias("low"))
+    low = state.groupBy(*keys, "src").agg(F.min("dst").alias("low")).withColumn("src", own_shuffle("src"))
     return (
         state.join(low, [*keys, "src"])
         .select(
@@ -119,11 +133,17 @@ def small_star(state: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 @dataclass
 class RoundRecord:
+    """What a round left. ``new_pairs`` is None where changes were not counted."""
+
     iteration: int
-    new_pairs: int
-    dropped_pairs: int
+    new_pairs: int | None
     n_pairs: int
     converged: bool
+    checksum: str
+    input: str
+
+
+_RECORD = "iteration int, new_pairs bigint, n_pairs bigint, converged boolean, checksum string, input string"
 
 
 class ComponentsRun:
@@ -132,13 +152,15 @@ class ComponentsRun:
     ``work_dir`` holds ``nodes`` (every non-null endpoint), two state slots
     that alternate between rounds, and, when the caller names the folder,
     ``progress`` (one record per finished round). A new run over a named
-    ``work_dir`` with progress resumes after the last finished round; the
-    caller must pass the same edges. Without a named folder the run uses a
-    fresh one under the checkpoint root.
+    ``work_dir`` with progress resumes after the last finished round, or starts
+    again if the edges are not those of that run. Without a named folder the run
+    uses a fresh one under the checkpoint root. ``count_changes`` also counts the
+    pairs that each round adds, at the cost of one more join.
     """
 
     def __init__(self, edges: DataFrame, keys: Sequence[str] = (), src: str = "src",
-                 dst: str = "dst", work_dir: str | None = None):
+                 dst: str = "dst", work_dir: str | None = None, count_changes: bool = False):
+        self.count_changes = count_changes
         self.spark = edges.sparkSession
         self.edges = edges
         self.keys = list(keys)
@@ -166,11 +188,12 @@ class ComponentsRun:
     def _load_progress(self) -> None:
         if not self._resumable or not table_exists(self.spark, self._progress_path):
             return
-        rows = self.spark.read.parquet(self._progress_path).orderBy("iteration").collect()
-        self.records = [
-            RoundRecord(r.iteration, r.new_pairs, r.dropped_pairs, r.n_pairs, r.converged)
-            for r in rows
-        ]
+        fields = [name.split()[0] for name in _RECORD.split(", ")]
+        rows = self.spark.read.parquet(self._progress_path).select(*fields).orderBy("iteration").collect()
+        # Rounds of an earlier run over other edges may lie behind this run's.
+        self.records = [RoundRecord(*r) for r in rows if r.input == self._input]
+        if not self.records or self.records[0].iteration != 0:
+            self.records = []
 
     def _save_progress(self, rec: RoundRecord) -> None:
         self.records.append(rec)
@@ -178,19 +201,21 @@ class ComponentsRun:
             # A fresh folder cannot be found again by a later run, so its
             # progress only needs to live in memory.
             return
-        row = self.spark.createDataFrame(
-            [(rec.iteration, rec.new_pairs, rec.dropped_pairs, rec.n_pairs, rec.converged)],
-            "iteration int, new_pairs bigint, dropped_pairs bigint, n_pairs bigint, converged boolean",
-        )
+        row = self.spark.createDataFrame([astuple(rec)], _RECORD)
         row.coalesce(1).write.mode("overwrite").parquet(
             f"{self._progress_path}/round={rec.iteration:03d}"
         )
 
     # -- the rounds -----------------------------------------------------------
     def prepare(self) -> None:
-        """Scan the edges once: store the node set and the oriented pairs."""
+        """Store the node set and the oriented pairs."""
         if self._prepared:
             return
+        columns = [*self.keys, self.src, self.dst]
+        self._input = ""
+        if self._resumable:
+            total = self.edges.agg(F.count(F.lit(1)).alias("n"), checksum(columns).alias("sum")).first()
+            self._input = f"{total.n} {total.sum}"
         self._load_progress()
         if not self.records:
             endpoint_nodes(self.edges, self.keys, self.src, self.dst).write.mode(
@@ -198,11 +223,11 @@ class ComponentsRun:
             metrics = Observation("components_round_0")
             (
                 oriented_pairs(self.edges, self.keys, self.src, self.dst)
-                .observe(metrics, F.count(F.lit(1)).alias("n_pairs"))
+                .observe(metrics, F.count(F.lit(1)).alias("n_pairs"), checksum([*self.keys, "src", "dst"]).alias("sum"))
                 .write.mode("overwrite").parquet(self._slot(0))
             )
-            n = metrics.get["n_pairs"]
-            self._save_progress(RoundRecord(0, n, 0, n, False))
+            m = metrics.get
+            self._save_progress(RoundRecord(0, m["n_pairs"], m["n_pairs"], False, m["sum"], self._input))
         self._prepared = True
 
     @property
@@ -214,34 +239,28 @@ class ComponentsRun:
         return bool(self.records) and self.records[-1].converged
 
     def step(self) -> RoundRecord:
-        """Run one large-star + small-star round and record what changed.
+        """Run one large-star + small-star round and record whether it changed the state.
 
-        The new state is compared with the previous one in the same job that
-        writes it: a full outer join on the pair, whose counts are observed
-        metrics of the write (exact even when tasks are retried).
-        """
+        Count and checksum of the new state are observed metrics of its write."""
         k = self.last_iteration + 1
         previous = self._state(k - 1)
         cols = [*self.keys, "src", "dst"]
         metrics = Observation(f"components_round_{k}")
+        state = small_star(large_star(previous, self.keys), self.keys)
+        is_new = F.lit(None).cast("boolean")
+        if self.count_changes:
+            state = state.join(previous.withColumn("_old", F.lit(True)), cols, "left")
+            is_new = F.col("_old").isNull()
         (
-            small_star(large_star(previous, self.keys), self.keys)
-            .withColumn("_new", F.lit(True))
-            .join(previous.withColumn("_old", F.lit(True)), cols, "full_outer")
-            .observe(
-                metrics,
-                F.count(F.when(F.col("_old").isNull(), 1)).alias("new_pairs"),
-                F.count(F.when(F.col("_new").isNull(), 1)).alias("dropped_pairs"),
-                F.count("_new").alias("n_pairs"),
-            )
-            .where(F.col("_new").isNotNull())
+            state.observe(metrics, F.count(F.lit(1)).alias("n_pairs"), checksum(cols).alias("sum"),
+                          F.count(F.when(is_new, 1)).alias("new_pairs"))
             .select(*cols)
             .write.mode("overwrite").parquet(self._slot(k))
         )
-        m = metrics.get
+        m, last = metrics.get, self.records[-1]
         rec = RoundRecord(
-            k, m["new_pairs"], m["dropped_pairs"], m["n_pairs"],
-            m["new_pairs"] == 0 and m["dropped_pairs"] == 0,
+            k, m["new_pairs"] if self.count_changes else None, m["n_pairs"],
+            (m["n_pairs"], m["sum"]) == (last.n_pairs, last.checksum), m["sum"], self._input,
         )
         self._save_progress(rec)
         return rec
@@ -280,6 +299,12 @@ class ComponentsRun:
             .groupBy(*k, "node").agg(F.min("component").alias("component"))
         )
 
+    def pairs_by_node(self) -> DataFrame:
+        """``keys..., node, n_pairs``: how many smaller neighbours each node has in the latest state."""
+        pairs = self._state(self.last_iteration).groupBy(*self.keys, F.col("src").alias("node")).agg(
+            F.count(F.lit(1)).alias("n_pairs"))
+        return self.spark.read.parquet(self._nodes_path).join(pairs, [*self.keys, "node"], "left").na.fill(0, ["n_pairs"])
+
     def trace(self) -> DataFrame:
         """``iteration, new_pairs, converged``: one row per round run."""
         rows = [(r.iteration, r.new_pairs, r.converged) for r in self.records if r.iteration >= 1]
@@ -322,7 +347,7 @@ def convergence_trace(edges: DataFrame, *, keys: Sequence[str] = (), src: str =
                       work_dir: str | None = None) -> DataFrame:
     """Per round: how many pairs it produced that the previous state lacked,
     and whether the run converged (true only on the last row, if it did)."""
-    return ComponentsRun(edges, keys, src, dst, work_dir).run(max_iters).trace()
+    return ComponentsRun(edges, keys, src, dst, work_dir, count_changes=True).run(max_iters).trace()
 
 
 def component_count(mapping: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

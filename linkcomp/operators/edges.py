@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkcomp.operators.components import id_column, oriented_pairs
+from linkcomp.operators.components import id_column, oriented_pairs, own_shuffle
 
 
 def _ids(edges: DataFrame, keys: Sequence[str], src: str, dst: str) -> DataFrame:
@@ -134,7 +134,7 @@ def link_to_min(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFra
     Distinct pairs, so ``src < dst``. Rows with a NULL id are ignored.
     """
     sym = undirected_neighbours(edges, src, dst)
-    low = sym.groupBy("node").agg(F.least(F.col("node"), F.min("neighbour")).alias("m"))
+    low = sym.groupBy("node").agg(F.least(F.col("node"), F.min("neighbour")).alias("m")).withColumn("node", own_shuffle("node"))
     return (
         sym.join(low, "node")
         .select(F.inline(F.array(

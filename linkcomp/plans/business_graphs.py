@@ -18,21 +18,19 @@ BULK_QUANTITY = 46
 
 
 def co_purchase_edges(lineitem: DataFrame, min_quantity: float = BULK_QUANTITY) -> DataFrame:
-    """``src < dst`` part pairs that share an order where both lines are bulk.
+    """Links from each order's smallest part to its others, among bulk lines.
 
-    The self-join is on the order key; the bulk filter runs before it (and is
-    pushed into the scan), so only bulk lines are shuffled.
+    They join the same parts as all pairs of an order would, with a row per part.
+    The bulk filter is pushed into the scan, so only bulk lines are shuffled.
     """
     bulk = (
-        lineitem.where((F.col("l_quantity") >= min_quantity) & F.col("l_partkey").isNotNull())
+        lineitem.where((F.col("l_quantity") >= min_quantity) & F.col("l_partkey").isNotNull()
+                       & F.col("l_orderkey").isNotNull())
         .select("l_orderkey", F.col("l_partkey").cast("bigint").alias("part"))
         .distinct()
     )
-    a, b = bulk.alias("a"), bulk.alias("b")
-    return (
-        a.join(b, (F.col("a.l_orderkey") == F.col("b.l_orderkey")) & (F.col("a.part") < F.col("b.part")))
-        .select(F.col("a.part").alias("src"), F.col("b.part").alias("dst"))
-    )
+    first = bulk.groupBy("l_orderkey").agg(F.min("part").alias("src"))
+    return bulk.join(first, "l_orderkey").where(F.col("part") > F.col("src")).select("src", F.col("part").alias("dst"))
 
 
 def sequence_edges(df: DataFrame, group: str, order: list[str], node: str) -> DataFrame:

@@ -42,7 +42,7 @@ def file_components(lines: DataFrame, max_iters: int = DEFAULT_MAX_ITERS,
     return connected_components(edges, keys=["file"], max_iters=max_iters, work_dir=work_dir)
 
 
-def export_file_components(lines: DataFrame, path: str, mode: str = "overwrite",
+def export_file_components(lines: DataFrame, path: str, mode: str = "error",
                            work_dir: str | None = None) -> DataFrame:
     """Compute :func:`file_components`, write it as CSV sorted by file and
     node, and return the mapping."""
@@ -58,10 +58,9 @@ def malformed_line_quarantine(lines: DataFrame) -> DataFrame:
 
 
 def split_quarantine(lines: DataFrame, edges_path: str, quarantine_path: str,
-                     mode: str = "overwrite") -> None:
+                     mode: str = "error") -> None:
     """Write well-formed kept lines to an edge table and malformed ones, with
-    their reason, to a quarantine table. The parse is materialized once and
-    both tables are written from it."""
+    their reason, to a quarantine table."""
     parsed = parsed_lines(lines)
     parsed.where(~F.col("malformed")).select("file", "line_no", "src", "dst").write.mode(mode).parquet(edges_path)
     parsed.where(F.col("malformed")).select("file", "line_no", "value", "reason").write.mode(mode).parquet(

@@ -176,9 +176,11 @@ def build_edge_table(links: DataFrame, catalog: DataFrame, table_dir: str,
                      quarantine_dir: str) -> DataFrame:
     """Write the clean edge table (partitioned by graph) and the quarantine,
     replacing both as a whole; returns the table as stored."""
-    link_edge_table(links, catalog).write.mode("overwrite").partitionBy("graph").parquet(table_dir)
+    table = link_edge_table(links, catalog)
+    table.write.mode("overwrite").partitionBy("graph").parquet(table_dir)
     rejected_links(links, catalog).write.mode("overwrite").parquet(quarantine_dir)
-    return links.sparkSession.read.parquet(table_dir).select(*EDGE_TABLE_COLUMNS)
+    # With its schema: folder names alone would turn a graph named 007 into the number 7.
+    return links.sparkSession.read.schema(table.schema).parquet(table_dir).select(*EDGE_TABLE_COLUMNS)
 
 
 def merge_edge_batch(store: VersionedTable, quarantine_dir: str, links: DataFrame,

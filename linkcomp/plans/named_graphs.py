@@ -199,14 +199,12 @@ def degree_distribution(links: DataFrame) -> DataFrame:
 
 
 def top_hubs(links: DataFrame, n: int = 20) -> DataFrame:
-    """``graph, rank, node, degree, n_rows``: the ``n`` nodes with most
+    """``graph, rank, node, degree, component``: the ``n`` nodes with most
     distinct neighbours per graph, ties to the smaller id."""
     w = Window.partitionBy("graph").orderBy(F.col("degree").desc(), F.col("node").asc())
-    return (
-        node_degree(links).withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= n)
-        .select("graph", F.col("rank").cast("int"), "node", "degree", "n_rows")
-    )
+    top = node_degree(links).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return top.join(link_components(links), ["graph", "node"]).select(
+        "graph", F.col("rank").cast("int"), "node", "degree", "component")
 
 
 def cross_graph_nodes(links: DataFrame) -> DataFrame:
@@ -383,22 +381,24 @@ def approx_degree_quantiles(links: DataFrame, accuracy: int = 1000) -> DataFrame
     )
 
 
-def approx_component_count(links: DataFrame, rounds: int = 2,
+def approx_component_count(links: DataFrame, rounds: int = 5,
                            work_dir: str | None = None) -> DataFrame:
-    """``graph, n_components_estimate, rounds, settled``: components counted
-    after at most ``rounds`` contraction rounds.
+    """``graph, n_components_estimate, at_least, at_most``: the number of
+    components, bounded after at most ``rounds`` contraction rounds.
 
-    Labels that have not settled only over-count (a component not yet merged
-    shows up as several), so the estimate is an upper bound that is exact when
-    ``settled`` is true.
+    A round keeps components and nodes and leaves ever fewer pairs. Each pair
+    joins at most two components, so there are at least nodes less pairs; each
+    component has a node without a smaller neighbour, so there are at most as many
+    as such nodes. The estimate is the middle of the two, and exact once they meet.
     """
     run = ComponentsRun(named_links(links), ["graph"], work_dir=work_dir).run(rounds)
-    labels = run.labels()
-    return (
-        labels.groupBy("graph").agg(F.countDistinct("component").alias("n_components_estimate"))
-        .withColumn("rounds", F.lit(run.last_iteration).cast("int"))
-        .withColumn("settled", F.lit(run.converged))
-    )
+    # A node's pairs are summed first, so a large graph is no hot key.
+    nodes = run.pairs_by_node().groupBy("graph").agg(
+        F.count(F.lit(1)).alias("n_nodes"), F.sum("n_pairs").alias("n_pairs"),
+        F.count(F.when(F.col("n_pairs") == 0, 1)).alias("at_most"))
+    return nodes.withColumn("at_least", F.greatest(F.lit(1), F.col("n_nodes") - F.col("n_pairs"))).select(
+        "graph", F.round((F.col("at_least") + F.col("at_most")) / 2).cast("bigint").alias("n_components_estimate"),
+        F.col("at_least").cast("bigint"), F.col("at_most").cast("bigint"))
 
 
 # -- time ---------------------------------------------------------------------------

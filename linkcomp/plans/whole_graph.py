@@ -6,7 +6,7 @@ label-propagation building blocks, each as a DataFrame job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcomp.operators.components import (
@@ -17,6 +17,7 @@ from linkcomp.operators.components import (
     oriented_pairs,
 )
 from linkcomp.operators.edges import labels_from_pairs, propagation_rounds
+from linkcomp.sources.edge_text import read_edge_list
 
 
 def edge_count(edges: DataFrame) -> DataFrame:
@@ -68,6 +69,12 @@ def components_report(edges: DataFrame, max_iters: int = DEFAULT_MAX_ITERS,
     return edge_count(edges).crossJoin(counts).select("n_edges", "n_nodes", "n_components")
 
 
+def edge_list_report(spark: SparkSession, path: str | list[str], max_iters: int = DEFAULT_MAX_ITERS) -> DataFrame:
+    """``n_edges, n_nodes, n_components`` of the graph in edge-list files, plain or gzip.
+    Lines that are no pair of ids are left out."""
+    return components_report(read_edge_list(spark, path, on_malformed="drop"), max_iters)
+
+
 def write_components_csv(mapping: DataFrame, path: str, mode: str = "error",
                          sort: bool = True, keys: tuple[str, ...] = ()) -> None:
     """Write a node → component mapping as UTF-8 CSV with a header.

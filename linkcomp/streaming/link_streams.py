@@ -41,7 +41,9 @@ def start_daily_link_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str
     counts. Late rows update the day they belong to. Read the result with
     :func:`daily_link_counts_result`.
     """
-    named = _named(stream).withColumn("day", F.to_date("added_at"))
+    # The day in UTC, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("added_at") / 86_400_000_000).cast("int"))
+    named = _named(stream).withColumn("day", day)
     rows = named.groupBy("graph", "day").agg(F.count(F.lit(1)).alias("n_rows"))
     links = (
         named.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
@@ -74,9 +76,12 @@ def daily_link_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_watermarked_link_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                                   delay: str = "6 hours", window: str = "1 hour",
                                   available_now: bool = True) -> StreamingQuery:
-    """Hourly link counts per graph by creation time, appended once an hour is
-    closed by the watermark; rows later than ``delay`` behind the newest
-    creation time seen are dropped, which bounds the state kept."""
+    """Hourly link counts per graph by creation time.
+
+    Rows of hours that ended more than ``delay`` before the newest creation time of
+    earlier batches are dropped, which bounds the state kept. Each micro-batch stores
+    the counts it changed, in a folder of its own, so hours that are still open are
+    counted too. Read the result with :func:`watermarked_link_counts_result`."""
     counts = (
         _named(stream)
         .withWatermark("added_at", delay)
@@ -84,32 +89,47 @@ def start_watermarked_link_counts(stream: DataFrame, out_dir: str, checkpoint_di
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select("graph", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_rows")
     )
-    w = (counts.writeStream.outputMode("append").format("parquet")
-         .option("path", out_dir).option("checkpointLocation", checkpoint_dir))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{out_dir.rstrip('/')}/batch-{batch_id:08d}")
+
+    w = counts.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint_dir)
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
 
 
+def watermarked_link_counts_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``graph, window_start, window_end, n_rows`` as of the last finished micro-batch."""
+    schema = "graph string, window_start timestamp, window_end timestamp, n_rows bigint, batch_id bigint"
+    updates = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(out_dir)
+    return updates.groupBy("graph", "window_start", "window_end").agg(F.max_by("n_rows", "batch_id").alias("n_rows"))
+
+
 # -- edge-list line ingest -----------------------------------------------------------
 
-def start_edge_ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str,
-                      available_now: bool = True) -> StreamingQuery:
+def start_edge_ingest(lines: DataFrame, out_dir: str, quarantine_dir: str, checkpoint_dir: str,
+                      available_now: bool = True) -> list[StreamingQuery]:
     """Parse arriving edge-list lines into an edge table, each (file,
     line number) once even when re-delivered: ``file, line_no, src, dst,
     malformed`` for kept lines. The file sink's log makes each micro-batch's
-    output appear exactly once."""
+    output appear exactly once. A second query stores malformed lines as they
+    came, with the reason, in the quarantine: ``file, line_no, value, reason``."""
     parsed = (
         lines.dropDuplicates(["file", "line_no"])
         .transform(classify_lines)
         .where(~F.col("skipped"))
-        .select("file", "line_no", "src", "dst", "malformed")
     )
-    w = (parsed.writeStream.outputMode("append").format("parquet")
-         .option("path", out_dir).option("checkpointLocation", checkpoint_dir))
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    kept = parsed.select("file", "line_no", "src", "dst", "malformed")
+    rejected = parsed.where("malformed").select("file", "line_no", "value", "reason")
+    queries = []
+    for name, df, path in (("edges", kept, out_dir), ("quarantine", rejected, quarantine_dir)):
+        w = (df.writeStream.outputMode("append").format("parquet")
+             .option("path", path).option("checkpointLocation", f"{checkpoint_dir}/{name}"))
+        if available_now:
+            w = w.trigger(availableNow=True)
+        queries.append(w.start())
+    return queries
 
 
 # -- live component labels -----------------------------------------------------------
