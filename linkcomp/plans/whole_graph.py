@@ -71,8 +71,8 @@ def components_report(edges: DataFrame, max_iters: int = DEFAULT_MAX_ITERS,
 
 def edge_list_report(spark: SparkSession, path: str | list[str], max_iters: int = DEFAULT_MAX_ITERS) -> DataFrame:
     """``n_edges, n_nodes, n_components`` of the graph in edge-list files, plain or gzip.
-    Lines that are no pair of ids are left out."""
-    return components_report(read_edge_list(spark, path, on_malformed="drop"), max_iters)
+    A line that is no pair of ids counts as an edge and joins nothing."""
+    return components_report(read_edge_list(spark, path), max_iters)
 
 
 def write_components_csv(mapping: DataFrame, path: str, mode: str = "error",
