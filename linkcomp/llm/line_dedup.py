@@ -112,9 +112,10 @@ def without_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text:
     marks = chunks.join(spark.read.parquet(f"{work_dir}/repeated"), "hash").groupBy("doc", "total").agg(
         F.sort_array(F.collect_set(F.struct("no", "first", "end", "n_words", "hash", owner.alias("owner")))).alias("marks"))
     marks = marks.select(F.col("doc.id").alias("mark_id"), F.col("doc.version").alias("mark_version"), "total", "marks")
-    rows.join(marks, F.col("id").eqNullSafe(F.col("mark_id")) & (F.col("version") == F.col("mark_version")), "left") \
-        .select("row", "text", "total", "marks").write.parquet(f"{work_dir}/marked")
-    marked = spark.read.parquet(f"{work_dir}/marked")
+    # The text travels and is stored once, inside its row.
+    rows.drop("text").join(marks, F.col("id").eqNullSafe(F.col("mark_id")) & (F.col("version") == F.col("mark_version")), "left") \
+        .select("row", "total", "marks").write.parquet(f"{work_dir}/marked")
+    marked = spark.read.parquet(f"{work_dir}/marked").withColumn("text", F.col("row")[text].cast("string"))
 
     def bytes_of_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
