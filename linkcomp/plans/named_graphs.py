@@ -6,25 +6,23 @@ links are undirected: a row with two non-null ids joins them, and every
 non-null id is a node, also when its partner is NULL or the row is a self-loop.
 Graphs are separate, so the same id in two graphs is two nodes.
 
-All jobs take DataFrames (``links``, ``catalog``) and return DataFrames; the
-``*_query`` wrappers at the end read the stored tables from a data folder.
+All jobs take DataFrames (``links``, ``catalog``) and return DataFrames.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkcomp.functions.ids import normalized_graph
 from linkcomp.operators.components import (
     ComponentsRun,
-    component_count,
     connected_components,
     oriented_pairs,
 )
-from linkcomp.sources.tables import read_table
+from linkcomp.workspace import fresh_work_dir
 
 DEFAULT_MIN_DEGREE = 100
 
@@ -67,6 +65,16 @@ def link_components(links: DataFrame, work_dir: str | None = None,
                                 work_dir=work_dir)
 
 
+def stored_components(links: DataFrame) -> DataFrame:
+    """:func:`link_components` as a stored table, for plans that join it to links.
+
+    Its parts are then put together once, and adaptive execution can split the rows
+    of a much-linked node in those joins."""
+    path = fresh_work_dir(links.sparkSession, "link-components")
+    link_components(links).write.parquet(path)
+    return links.sparkSession.read.parquet(path)
+
+
 def node_degree(links: DataFrame) -> DataFrame:
     """``graph, node, degree, n_rows``: distinct other ids linked to the node,
     and the graph's rows the node appears in (repeats counted).
@@ -95,7 +103,7 @@ def with_labels(links: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def component_sizes(links: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
     """``graph, component, n_nodes, n_edges, n_self_loops`` per component."""
-    mapping = mapping if mapping is not None else link_components(links)
+    mapping = mapping if mapping is not None else stored_components(links)
     g = named_links(links)
     nodes = mapping.groupBy("graph", "component").agg(F.count(F.lit(1)).alias("n_nodes"))
     edges = (
@@ -154,7 +162,7 @@ def component_members(links: DataFrame, mapping: DataFrame | None = None) -> Dat
 
 def component_time_span(links: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
     """``graph, component, first_added_at, last_added_at, n_rows`` per component."""
-    mapping = mapping if mapping is not None else link_components(links)
+    mapping = mapping if mapping is not None else stored_components(links)
     return (
         with_labels(links, mapping)
         .groupBy("graph", "component")
@@ -417,59 +425,53 @@ def links_as_of(links: DataFrame, cutoff: dt.datetime, column: str = "added_at")
     return links.where(F.col(column) < F.lit(cutoff))
 
 
-def monthly_component_growth(links: DataFrame, cutoffs: list[dt.datetime],
-                             work_dir: str | None = None) -> DataFrame:
+def monthly_component_growth(links: DataFrame, cutoffs: list[dt.datetime]) -> DataFrame:
     """``graph, cutoff, n_edges, n_nodes, n_components`` for each graph with
     links and each cut-off, over the rows made before it.
 
-    Components grow incrementally: each cut-off's labels come from the
-    previous cut-off's labels (as star edges) plus only the rows made since,
-    so every row enters the component rounds once.
+    Graphs are contracted as they grow. Once the links of one period are joined,
+    later links are rewritten onto the components they reach, and those inside one
+    component go, so each link enters the component rounds at most once. A graph
+    has as many components as nodes, less the nodes merged into others so far.
     """
     spark = links.sparkSession
-    g = named_links(links).select("graph", "src", "dst", "added_at")
-    cut_df = spark.createDataFrame([(c,) for c in cutoffs], "cutoff timestamp")
-    graphs = g.select("graph").distinct()
-    grid = graphs.crossJoin(cut_df)  # graphs x cut-offs: a handful of rows each
-
-    rows = g.join(cut_df, F.col("added_at") < F.col("cutoff")).groupBy("graph", "cutoff").agg(
-        F.count(F.lit(1)).alias("n_edges"))
-    first_seen = appearances(links, "added_at").groupBy("graph", "node").agg(F.min("added_at").alias("t"))
-    nodes = first_seen.join(cut_df, F.col("t") < F.col("cutoff")).groupBy("graph", "cutoff").agg(
-        F.count(F.lit(1)).alias("n_nodes"))
-
-    counts = []
-    mapping = None
-    previous = None
-    for i, cutoff in enumerate(cutoffs):
-        window = g.where(F.col("added_at") < F.lit(cutoff))
-        if previous is not None:
-            window = window.where(F.col("added_at") >= F.lit(previous))
-        new_rows = window.select("graph", "src", "dst")
-        if mapping is not None:
-            new_rows = new_rows.unionByName(
-                mapping.select("graph", F.col("node").alias("src"), F.col("component").alias("dst")))
-        sub = None if work_dir is None else f"{work_dir}/cutoff-{i:02d}"
-        mapping = connected_components(new_rows, keys=["graph"], work_dir=sub)
-        counts.append(component_count(mapping, ["graph"]).withColumn("cutoff", F.lit(cutoff)))
-        previous = cutoff
-    comps = counts[0]
-    for c in counts[1:]:
-        comps = comps.unionByName(c)
-    return (
-        grid.join(rows, ["graph", "cutoff"], "left")
-        .join(nodes, ["graph", "cutoff"], "left")
-        .join(comps, ["graph", "cutoff"], "left")
-        .select(
-            "graph", "cutoff",
-            F.coalesce("n_edges", F.lit(0)).alias("n_edges"),
-            F.coalesce("n_nodes", F.lit(0)).alias("n_nodes"),
-            F.coalesce("n_components", F.lit(0)).alias("n_components"),
-        )
+    work_dir = fresh_work_dir(spark, "component-growth")
+    cutoffs = sorted(cutoffs)
+    # The first cut-off a row counts for; NULL if it counts for none.
+    step = F.coalesce(*[F.when(F.col("added_at") < F.lit(c), F.lit(k)) for k, c in enumerate(cutoffs)])
+    stepped = named_links(links).withColumn("step", step)
+
+    rows = stepped.groupBy("graph", "step").agg(F.count(F.lit(1)).alias("n_edges"))
+    nodes = (
+        appearances(stepped, "step")
+        .groupBy("graph", "node").agg(F.min("step").alias("step"))
+        .groupBy("graph", "step").agg(F.count(F.lit(1)).alias("n_nodes"))
     )
-
-
-# -- stored-table entry points ------------------------------------------------------
-
-def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "links")
+    counts = rows.unionByName(nodes, allowMissingColumns=True)
+
+    waiting = oriented_pairs(stepped.where(F.col("step").isNotNull()), ["graph", "step"])
+    for k in range(len(cutoffs)):
+        waiting.write.parquet(f"{work_dir}/links-{k}")
+        waiting = spark.read.parquet(f"{work_dir}/links-{k}")
+        labels = connected_components(waiting.where(F.col("step") == k), keys=["graph"], keep_isolated=False)
+        merged = labels.where(F.col("node") != F.col("component"))
+        counts = counts.unionByName(
+            merged.groupBy("graph").agg(F.count(F.lit(1)).alias("n_merged")).withColumn("step", F.lit(k)),
+            allowMissingColumns=True)
+        later = waiting.where(F.col("step") > k)
+        for end in ("src", "dst"):
+            onto = merged.select("graph", F.col("node").alias(end), "component")
+            later = later.join(onto, ["graph", end], "left").withColumn(end, F.coalesce("component", end)).drop("component")
+        waiting = oriented_pairs(later, ["graph", "step"])
+
+    def so_far(column: str, k: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("step") <= k, F.col(column))), F.lit(0))
+
+    per_cutoff = [
+        F.struct(
+            F.lit(c).alias("cutoff"), so_far("n_edges", k).alias("n_edges"), so_far("n_nodes", k).alias("n_nodes"),
+            (so_far("n_nodes", k) - so_far("n_merged", k)).alias("n_components"),
+        )
+        for k, c in enumerate(cutoffs)
+    ]
+    return counts.groupBy("graph").agg(F.array(*per_cutoff).alias("growth")).select("graph", F.inline("growth"))
