@@ -22,8 +22,9 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents; a passage stays in one of those that hold it."""
-    return line_dedup.without_repeated_passages(docs)
+    """All documents; a passage stays in one of those that hold it. Near-duplicates are
+    left as close to each other as they are, for the next stage to find."""
+    return line_dedup.without_repeated_passages(docs, copies_follow=True)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

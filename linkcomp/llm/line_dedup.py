@@ -3,15 +3,14 @@
 Texts are cut into chunks of lines at places that the lines themselves choose: a
 rolling hash over the hashes of neighbouring lines says where a chunk ends, and
 a line of some length stands alone. An inserted line therefore shifts only the
-chunks around it, and a passage is cut alike wherever it stands. A chunk found
-in several documents stays in the one with the smallest id. In the others it
-goes if, together with repeated chunks beside it, it is long enough to be a
-passage. Hashes only propose chunks; their bytes are compared before any goes.
+chunks around it, and a passage is cut alike wherever it stands. A chunk found in several documents
+stays in the one with the smallest id. In the others it goes if, together with
+what repeats beside it, it is long enough to be a passage. Hashes only propose
+chunks; their bytes are compared before any goes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -19,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkcomp.llm.simhash_dedup import first_of_copies
 from linkcomp.llm.texts import map_texts
 from linkcomp.workspace import fresh_work_dir
 
@@ -26,20 +26,26 @@ from linkcomp.workspace import fresh_work_dir
 LONG_LINE = 5
 #: One in so many places between short lines ends a chunk.
 MEAN_SHORT_LINES = 2
+#: Short lines with words after which a chunk ends in any case, as in a refrain of equal lines.
+MOST_SHORT_LINES = 16
 
-CHUNK = "first:int,end:int,n_words:int,hash:binary"
+CHUNK = "first:int,end:int,hash:binary"
+
+
+def _chunk(lines: Sequence[str], first: int, end: int) -> dict:
+    data = "\n".join(lines[first:end]).encode("utf-8", "surrogatepass")
+    return {"first": first, "end": end, "hash": xxhash.xxh3_128_digest(data)}
 
 
 def line_chunks(text: str | None) -> list[dict]:
-    """The chunks of a text: its lines from ``first`` up to ``end``, their words
-    and a hash of their bytes. Chunks without a word are left out."""
+    """The chunks of a text: its lines from ``first`` up to ``end`` and a hash of
+    their bytes. Chunks without a word are left out."""
     lines = (text or "").split("\n")
-    chunks, first, n_words, before = [], 0, 0, 0
+    chunks, first, n_words, n_lines, before = [], 0, 0, 0, 0
 
     def close(end: int) -> None:
         if n_words:
-            data = "\n".join(lines[first:end]).encode("utf-8", "surrogatepass")
-            chunks.append({"first": first, "end": end, "n_words": n_words, "hash": xxhash.xxh3_128_digest(data)})
+            chunks.append(_chunk(lines, first, end))
 
     for k, line in enumerate(lines):
         own = len(line.split())
@@ -47,50 +53,45 @@ def line_chunks(text: str | None) -> list[dict]:
             close(k)
             first, n_words = k, own
             close(k + 1)
-            first, n_words, before = k + 1, 0, 0
+            first, n_words, n_lines, before = k + 1, 0, 0, 0
             continue
         n_words += own
+        n_lines += own > 0
         here = xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass"))
         rolled = (before * 0x9E3779B97F4A7C15 + here) >> 7
         before = here
-        if rolled % MEAN_SHORT_LINES == 0:
+        if rolled % MEAN_SHORT_LINES == 0 or n_lines == MOST_SHORT_LINES:
             close(k + 1)
-            first, n_words = k + 1, 0
+            first, n_words, n_lines = k + 1, 0, 0
     close(len(lines))
     return chunks
 
 
-def lines_to_drop(marks: Sequence[dict], n_words: int, min_words: int, copy_share: float) -> list[tuple[int, int]]:
-    """Ranges of lines that go, from a document's repeated chunks in order.
-
-    Each mark has the chunk, its place ``no`` and ``owner``, the document that
-    keeps it (None for this one). Nothing goes from a copy: a document of which one other
-    document holds more than ``copy_share`` of the words."""
-    held = Counter()
-    for m in marks:
-        held[m["owner"]] += m["n_words"]
-    if max((n for owner, n in held.items() if owner is not None), default=0) > copy_share * n_words:
-        return []
-    runs: list[list[dict]] = []
-    for m in marks:
-        if m["owner"] is None:
-            continue
-        if runs and runs[-1][-1]["no"] == m["no"] - 1:
-            runs[-1].append(m)
+def lines_to_drop(lines: Sequence[str], repeated: Sequence[tuple[int, int]], min_words: int) -> list[tuple[int, int]]:
+    """Ranges of ``lines`` that go: ``repeated`` ranges that overlap or have only blank
+    lines between them are one passage, which goes if it has ``min_words`` words."""
+    passages: list[list[int]] = []
+    for first, end in sorted(repeated):
+        if passages and not any(map(str.strip, lines[passages[-1][1]:first])):
+            passages[-1][1] = max(passages[-1][1], end)
         else:
-            runs.append([m])
-    return [(r[0]["first"], r[-1]["end"]) for r in runs if sum(m["n_words"] for m in r) >= min_words]
+            passages.append([first, end])
+    return [(a, b) for a, b in passages if sum(len(line.split()) for line in lines[a:b]) >= min_words]
 
 
 def without_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", min_words: int = 40,
-                              copy_share: float = 0.5, work_dir: str | None = None) -> DataFrame:
+                              copies_follow: bool = False, work_dir: str | None = None) -> DataFrame:
     """The rows and columns of ``docs``, with repeated passages taken out of ``text``.
 
     A passage of at least ``min_words`` words in repeated chunks stays in the
-    document with the smallest id, one without an id first, and leaves the others. A document
-    that is largely a copy of one other is left whole, for the search for
-    near-duplicates to judge. Rows with the same id and text are one document and
+    document with the smallest id, one without an id first, and leaves the others,
+    so nothing is left of a later copy. Rows with the same id and text are one document and
     are treated alike. NULL texts stay NULL; a text of which nothing is left is empty.
+
+    With ``copies_follow``, for a search for near-duplicates that comes next, a
+    near-duplicate loses only what the first document of its group loses too. It
+    stays as close to that document as it was, and a passage stays in a document
+    that the search will keep.
     """
     spark = docs.sparkSession
     work_dir = fresh_work_dir(spark, "line-dedup", work_dir)
@@ -100,22 +101,35 @@ def without_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text:
     def start():
         return lambda texts: [[line_chunks(t) for t in texts]]
 
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work_dir}/{name}")
+        return spark.read.parquet(f"{work_dir}/{name}")
+
+    def owners(chunks: DataFrame) -> DataFrame:
+        """``hash, owner`` of the chunks that several documents have."""
+        return chunks.groupBy("hash").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")).where(
+            ~F.col("owner").eqNullSafe(F.col("last"))).select("hash", "owner")
+
     found = map_texts(rows, ["id", "version"], "text", f"chunks array<struct<{CHUNK}>>", start)
-    total = F.aggregate("chunks", F.lit(0), lambda n, c: n + c.n_words)
-    found.select("id", "version", total.alias("total"), F.posexplode("chunks").alias("no", "chunk")).select(
-        F.struct("id", "version").alias("doc"), "total", "no", "chunk.*").write.parquet(f"{work_dir}/chunks")
-    chunks = spark.read.parquet(f"{work_dir}/chunks")
-    chunks.groupBy("hash").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")).where(
-        ~F.col("owner").eqNullSafe(F.col("last"))).select("hash", "owner").write.parquet(f"{work_dir}/repeated")
-
-    owner = F.when(~F.col("owner").eqNullSafe(F.col("doc")), F.xxhash64("owner.id", "owner.version"))
-    marks = chunks.join(spark.read.parquet(f"{work_dir}/repeated"), "hash").groupBy("doc", "total").agg(
-        F.sort_array(F.collect_set(F.struct("no", "first", "end", "n_words", "hash", owner.alias("owner")))).alias("marks"))
-    marks = marks.select(F.col("doc.id").alias("mark_id"), F.col("doc.version").alias("mark_version"), "total", "marks")
+    chunks = stored(found.select(F.struct("id", "version").alias("doc"), F.inline("chunks")), "chunks")
+    marks = chunks.join(stored(owners(chunks), "repeated"), "hash")
+    if copies_follow:
+        copies = first_of_copies(rows.select(F.struct("id", "version").alias("doc"), "id", "text"), f"{work_dir}/copies")
+        # Structs with NULL fields are equal to themselves, so they can be joined.
+        marks = stored(marks.drop("owner").join(copies, "doc", "left")
+                       .withColumn("leader", F.coalesce("leader", "doc")), "shared")
+        leading = marks.where(F.col("leader") == F.col("doc"))
+        marks = marks.join(stored(leading.select("hash", "leader").distinct(), "leading"), ["hash", "leader"]) \
+            .join(stored(owners(leading), "owners"), "hash")
+    else:
+        marks = marks.withColumn("leader", F.col("doc"))
+    goes = ~F.col("owner").eqNullSafe(F.col("leader"))
+    marks = marks.groupBy("doc").agg(F.collect_set(F.struct("first", "end", "hash", goes.alias("goes"))).alias("marks"))
+    marks = marks.select(F.col("doc.id").alias("mark_id"), F.col("doc.version").alias("mark_version"), "marks")
     # The text travels and is stored once, inside its row.
-    rows.drop("text").join(marks, F.col("id").eqNullSafe(F.col("mark_id")) & (F.col("version") == F.col("mark_version")), "left") \
-        .select("row", "total", "marks").write.parquet(f"{work_dir}/marked")
-    marked = spark.read.parquet(f"{work_dir}/marked").withColumn("text", F.col("row")[text].cast("string"))
+    marked = stored(rows.drop("text").join(
+        marks, F.col("id").eqNullSafe(F.col("mark_id")) & (F.col("version") == F.col("mark_version")), "left")
+        .select("row", "marks"), "marked").withColumn("text", F.col("row")[text].cast("string"))
 
     def bytes_of_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,11 +152,11 @@ def without_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text:
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for t, total, ms in zip(*(c.to_pylist() for c in batch.columns[1:])):
+            for t, ms in zip(*(c.to_pylist() for c in batch.columns[1:])):
                 if ms:
-                    ms = [m for m in ms if m["hash"] not in spared]
+                    repeated = [(m["first"], m["end"]) for m in ms if m["goes"] and m["hash"] not in spared]
                     lines = t.split("\n")
-                    for first, end in reversed(lines_to_drop(ms, total, min_words, copy_share)):
+                    for first, end in reversed(lines_to_drop(lines, repeated, min_words)):
                         del lines[first:end]
                     t = "\n".join(lines)
                 texts.append(t)
@@ -150,4 +164,4 @@ def without_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text:
             columns[place] = pa.array(texts, columns[place].type)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return marked.select("row", "text", "total", "marks").mapInArrow(cleaned, schema)
+    return marked.select("row", "text", "marks").mapInArrow(cleaned, schema)

@@ -219,3 +219,16 @@ def without_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: st
     order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_no")
     chosen = _classes(stored, order, radius, work_dir).select("first.row_no").distinct()
     return stored.join(chosen, "row_no", "left_semi").select("row.*")
+
+
+def first_of_copies(docs: DataFrame, work_dir: str, *, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """``doc, leader`` for the documents that :func:`without_near_duplicates` drops: the
+    document and the one of its group that stays.
+
+    ``docs`` has ``doc``, a struct that names a document and begins with its id, ``id``
+    and ``text``. Rows with the same ``doc`` are one document."""
+    prints = _with_fingerprints(docs, ["doc", "id"], "text", shingle, f"{work_dir}/fingerprints")
+    classes = _classes(prints, F.struct(F.col("id").isNull().alias("unnamed"), "doc"), radius, work_dir)
+    prints.join(classes, "fingerprint").select("doc", F.col("first.doc").alias("leader")) \
+        .where(F.col("doc") != F.col("leader")).distinct().write.parquet(f"{work_dir}/leaders")
+    return docs.sparkSession.read.parquet(f"{work_dir}/leaders")

@@ -95,7 +95,8 @@ def test_repeated_passages_leave_later_documents(spark, odd_texts, no_docs):
     same = dict(texts)
     assert out[1] == [same[1]] and out[2] == [f"{body(3)}\n{body(4)}"] * 2 and out[3] == [body(5)]
     assert out[4] == [same[4]] and len(out[5][0].split()) <= len(same[5].split()) - 60 and body(7) in out[5][0] and body(8) in out[5][0]
-    assert [out[k] for k in (6, 7, 8, None, 9, 10)] == [[same[k]] for k in (6, 7, 8, None, 9, 10)]
+    assert [out[k] for k in (6, 8, None, 9, 10)] == [[same[k]] for k in (6, 8, None, 9, 10)]
+    assert out[7] == [""]  # a whole copy repeats nothing but passages
     assert line_dedup.without_repeated_passages(no_docs).count() == 0
     assert line_dedup.without_repeated_passages(table(spark, odd_texts)).count() == len(odd_texts)
 
