@@ -101,6 +101,18 @@ def test_repeated_passages_leave_later_documents(spark, odd_texts, no_docs):
     assert line_dedup.without_repeated_passages(table(spark, odd_texts)).count() == len(odd_texts)
 
 
+def test_near_duplicates_lose_what_their_first_loses(spark):
+    """An edited copy stays near its first document, and a passage stays in a document that is kept."""
+    body = [prose(300 + k, 30) for k in range(60)]
+    passage = [prose(60 + k, 15) for k in range(4)]
+    edited = [f"{x} x" if k % 12 == 5 else x for k, x in enumerate(body)]
+    texts = [(1, "\n".join(passage)), (2, "\n".join([*body, *passage])), (3, "\n".join([*edited, *passage]))]
+    groups = simhash_dedup.near_duplicates(table(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in groups} == {1: 1, 2: 2, 3: 2}
+    got = line_dedup.without_repeated_passages(table(spark, texts), copies_follow=True)
+    assert {r.doc_id: r.text for r in got.collect()} == {1: texts[0][1], 2: "\n".join(body), 3: "\n".join(edited)}
+
+
 def test_chunks_resist_shifts():
     lines = [prose(k, 4) for k in range(200)]
     one, two = (Counter(c["hash"] for c in line_dedup.line_chunks("\n".join(x))) for x in (lines, ["new line", *lines[:90], "another", *lines[90:]]))
