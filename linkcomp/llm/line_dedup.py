@@ -3,7 +3,9 @@
 Texts are cut into chunks of lines at places that the lines themselves choose: a
 rolling hash over the hashes of neighbouring lines says where a chunk ends, and
 a line of some length stands alone. An inserted line therefore shifts only the
-chunks around it, and a passage is cut alike wherever it stands. A chunk found in several documents
+chunks around it, and a passage is cut alike wherever it stands. Where a passage
+ends inside a chunk, the chunk beside it is also looked up with the lines that
+follow or precede it, one more at a time. A chunk found in several documents
 stays in the one with the smallest id. In the others it goes if, together with
 what repeats beside it, it is long enough to be a passage. Hashes only propose
 chunks; their bytes are compared before any goes.
@@ -12,6 +14,7 @@ chunks; their bytes are compared before any goes.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
@@ -67,6 +70,19 @@ def line_chunks(text: str | None) -> list[dict]:
     return chunks
 
 
+def extended_chunks(text: str | None) -> list[dict]:
+    """The chunks of a text, and each chunk with the first or last short lines beside it."""
+    lines, chunks = (text or "").split("\n"), line_chunks(text)
+    short = [[k for k in range(c["first"], c["end"]) if 0 < len(lines[k].split()) < LONG_LINE] for c in chunks]
+    found = chunks[:]
+    for k, (one, two) in enumerate(pairwise(chunks)):
+        found += [_chunk(lines, one["first"], line + 1) for line in short[k + 1]]
+        # Whether a chunk ends after a passage's first line also hangs on the line before it.
+        further = short[k - 1] if k and short[k] else []
+        found += [_chunk(lines, line, two["end"]) for line in further + short[k]]
+    return found
+
+
 def lines_to_drop(lines: Sequence[str], repeated: Sequence[tuple[int, int]], min_words: int) -> list[tuple[int, int]]:
     """Ranges of ``lines`` that go: ``repeated`` ranges that overlap or have only blank
     lines between them are one passage, which goes if it has ``min_words`` words."""
@@ -99,7 +115,7 @@ def without_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text:
         .withColumn("version", F.xxhash64("text"))
 
     def start():
-        return lambda texts: [[line_chunks(t) for t in texts]]
+        return lambda texts: [[extended_chunks(t) for t in texts]]
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{work_dir}/{name}")

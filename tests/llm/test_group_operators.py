@@ -101,6 +101,16 @@ def test_repeated_passages_leave_later_documents(spark, odd_texts, no_docs):
     assert line_dedup.without_repeated_passages(table(spark, odd_texts)).count() == len(odd_texts)
 
 
+def test_passages_of_short_lines_leave_whole(spark):
+    lines = lambda start, n: [f"verse {start + k} of many" for k in range(n)]
+    passages = [lines(5000 + 50 * k, 13) for k in range(30)]
+    texts = [(100 * d + k, "\n".join([*lines(100_000 * d + 90 * k, 9), *p, *lines(100_000 * d + 90 * k + 40, 9)]))
+             for k, p in enumerate(passages) for d in (1, 2)]
+    for r in line_dedup.without_repeated_passages(table(spark, texts)).collect():
+        text = dict(texts)[r.doc_id].split("\n")
+        assert r.text.split("\n") == (text if r.doc_id < 200 else text[:9] + text[-9:])
+
+
 def test_near_duplicates_lose_what_their_first_loses(spark):
     """An edited copy stays near its first document, and a passage stays in a document that is kept."""
     body = [prose(300 + k, 30) for k in range(60)]
