@@ -30,8 +30,10 @@ BLOCKS = frozenset(
     "table tbody td tfoot th thead tr ul".split())
 #: Elements whose content is never text of the page.
 SILENT = frozenset(
-    "audio button canvas datalist iframe math noframes noscript object script select style svg template textarea "
+    "annotation annotation-xml audio button canvas datalist iframe noframes noscript object script select style svg template textarea "
     "title video".split())
+#: Elements in which, as in XML, a slash ends any start tag.
+FOREIGN = frozenset(("math", "svg"))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end when one of these starts beside them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "p": BLOCKS,
@@ -99,8 +101,10 @@ class Page(HTMLParser):
             self.open.append((tag, self.open[-1][1]))
 
     def handle_startendtag(self, tag, attrs):
-        # Only void elements end in their start tag; elsewhere the slash means nothing.
-        self.handle_starttag(tag, attrs)
+        # The slash ends drawings, formulas and what stands in them; elsewhere it means nothing.
+        inside = FOREIGN.intersection(self.silent) or any(above in FOREIGN for above, _ in self.open)
+        if tag not in FOREIGN and (tag in VOID or not inside):
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
         if self.silent:
