@@ -68,6 +68,9 @@ def load_counter(path: str) -> Callable[[Sequence[str]], list[int]]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    # A file may ask for texts of one length, which would be counted instead.
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
     def encode(texts: Iterable[str]) -> list[int]:
         return [len(e) for b in batches_by_bytes(texts)
