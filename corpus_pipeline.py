@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkcomp.llm import decontamination, line_dedup, packing, quality_rules, simhash_dedup
-from linkcomp.llm.queries import SEQUENCE_CHARS
+from linkcomp.llm.queries import SEQUENCE_CHARS, learned_terms
 from linkcomp.sources.tables import read_table
 from linkcomp.workspace import fresh_work_dir
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.passing_documents(docs)
+    return quality_rules.passing_documents(docs, terms=learned_terms(spark, docs, sf_dir))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,15 @@ SYMBOL = r"[#*$%&|<>]"
 #: English insults; texts that use several are abuse, not prose.
 INSULTS = ("clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum",
            "stupid", "trash", "worthless")
+#: The same in other languages: stems, and the endings they take.
+INSULTS_BY_LANGUAGE = {
+    "fr": (("abruti", "bâtard", "connard", "connasse", "crétin", "débile", "enculé", "enfoiré", "idiot", "imbécile",
+            "minable", "pouffiasse", "salaud", "salope"), "e?s?"),
+    "de": (("abschaum", "arschloch", "arschlöcher", "blödmann", "depp", "drecksau", "dummkopf", "hurensohn", "idiot",
+            "miststück", "schlampe", "schwachkopf", "trottel", "vollidiot", "wichser"), "(e|en|n|s|es)?"),
+    "es": (("cabrón", "cabron", "cretin", "estúpid", "gilipollas", "hijoputa", "idiot", "imbécil", "maricón", "pendej",
+            "subnormal", "tarad"), "(o|a|os|as|es)?"),
+}
 
 #: The rules in the order of their bits, each true where a document fails it.
 #: New rules go at the end, so that stored ledgers keep their meaning.
@@ -33,10 +42,14 @@ RULES = {
     "repeated_lines": "2 * n_dup_lines > n_lines and n_dup_lines >= 10",
     "long_words": "word_chars > 40 * n_words",
     "insults": "n_insults >= 2",
+    "insults_fr": "n_insults_fr >= 2",
+    "insults_de": "n_insults_de >= 2",
+    "insults_es": "n_insults_es >= 2",
+    "abusive_terms": "n_abusive_terms >= 2",
 }
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
-            "n_bare_symbols", "n_capitals", "n_insults")
+            "n_bare_symbols", "n_capitals", "n_insults", *(f"n_insults_{k}" for k in INSULTS_BY_LANGUAGE), "n_abusive_terms")
 
 
 @dataclass(frozen=True)
@@ -58,7 +71,7 @@ def rule_bits(rules: Sequence[str]) -> int:
 
 
 BASE = Policy("base", 1, ("few_words", "repeated_windows"))
-PROSE = Policy("prose", 1, tuple(RULES))
+PROSE = Policy("prose", 2, tuple(RULES))
 
 
 def _n_repeat_words(windows: Column) -> Column:
@@ -88,22 +101,42 @@ def _computed_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def _n_insults(text: str) -> Column:
-    """Insults that stand as words. A plain search goes first, as few texts have any."""
-    lower = F.lower(text)
+def _n_insults(lower: str, stems: Sequence[str] = INSULTS, endings: str = "") -> Column:
+    """Insults that stand as words in a lower-cased text. A plain search goes first, as few texts have any."""
     any_found = F.lit(False)
-    for word in INSULTS:
-        any_found = any_found | F.contains(lower, F.lit(word))
-    return F.when(any_found, F.regexp_count(lower, F.lit(rf"\b({'|'.join(INSULTS)})\b"))).otherwise(0)
+    for stem in stems:
+        any_found = any_found | F.contains(F.col(lower), F.lit(stem))
+    pattern = rf"(?<![\p{{L}}\p{{N}}_])({'|'.join(stems)}){endings}(?![\p{{L}}\p{{N}}_])"
+    return F.when(any_found, F.regexp_count(lower, F.lit(pattern))).otherwise(0).cast("bigint")
+
+
+def _terms(lower: str) -> Column:
+    return F.split(lower, r"[^\p{L}\p{N}]+")
+
+
+def abusive_terms(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
+                  toxic: str = "toxic", most: int = 10_000) -> list[str]:
+    """Words that mark abuse in any language, learned from documents labelled 1 or 0 in ``toxic``.
+
+    Such a word stands in three abusive documents or more, in at least one of 200 of
+    them, and in five times as many abusive documents as others."""
+    labels = labels.select(F.col(doc_id).alias("id"), F.col(toxic).alias("toxic")).where("toxic is not null").distinct()
+    least = max(3, labels.where("toxic = 1").count() / 200)
+    words = docs.select(F.col(doc_id).alias("id"), F.lower(text).alias("lower")).join(labels, "id") \
+        .select("toxic", F.explode(F.array_distinct(_terms("lower"))).alias("term"))
+    counts = words.where("term != ''").groupBy("term").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
+    found = counts.where((F.col("bad") >= least) & (F.col("bad") >= 5 * (F.col("n") - F.col("bad"))))
+    return [r.term for r in found.orderBy(F.desc("bad"), "term").limit(most).collect()]
 
 
-def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` as one struct column ``row``, with the measurements of its text."""
+def measured(docs: DataFrame, text: str = "text", terms: Sequence[str] = ()) -> DataFrame:
+    """``docs`` as one struct column ``row``, with the measurements of its text.
+    ``terms`` are words of abuse that were learned."""
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     trimmed = F.btrim("text", F.lit(SPACES))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    rows = rows.select("row", "text", words.alias("words"), lines.alias("lines"))
+    rows = rows.select("row", "text", F.lower("text").alias("lower"), words.alias("words"), lines.alias("lines"))
     # The last two windows lack words, so they are like no other.
     windows = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
     symbols = lambda pattern: F.when(F.col("text").rlike(SYMBOL), F.regexp_count("text", F.lit(pattern))) \
@@ -117,21 +150,25 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size("lines").cast("bigint").alias("n_lines"),
         symbols(rf"{SYMBOL}(?<![^ \t-\r].)(?![^ \t-\r])").alias("n_bare_symbols"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("bigint").alias("n_capitals"),
-        _n_insults("text").cast("bigint").alias("n_insults"),
+        _n_insults("lower").alias("n_insults"),
+        *[_n_insults("lower", *words).alias(f"n_insults_{k}") for k, words in INSULTS_BY_LANGUAGE.items()],
+        (F.size(F.array_distinct(F.filter(_terms("lower"), lambda term: term.isin(*terms)))) if terms else F.lit(0))
+        .cast("bigint").alias("n_abusive_terms"),
     )
     some_repeat = F.size(F.array_distinct("windows")) < F.size("windows")
     repeats = F.when(some_repeat, _n_repeat_words(F.col("windows"))).otherwise(0)
     return _computed_once(rows.withColumn("n_repeat_words", repeats.cast("bigint")).drop("windows"))
 
 
-def rule_ledger(docs: DataFrame, *, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def rule_ledger(docs: DataFrame, *, text: str = "text", keep: Sequence[str] = ("doc_id",),
+                terms: Sequence[str] = ()) -> DataFrame:
     """``keep..., failed_rules`` and the measurements of every row of ``docs``.
 
     Bit ``k`` of ``failed_rules`` is set where the text fails the ``k``-th of
     :data:`RULES`. A NULL text counts as empty and so has too few words.
-    Repeated rows each give a row.
+    Repeated rows each give a row. ``terms`` come from :func:`abusive_terms`.
     """
-    return measured(docs, text).select(
+    return measured(docs, text, terms).select(
         *[F.col("row")[c].alias(c) for c in keep], _failed().alias("failed_rules"), *MEASURES)
 
 
@@ -164,6 +201,6 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy]) -> DataFrame:
         F.sum("n").alias("n_docs"), kept("mask").alias("n_kept"), kept("rest").alias("n_kept_without"))
 
 
-def passing_documents(docs: DataFrame, policy: Policy = PROSE, text: str = "text") -> DataFrame:
+def passing_documents(docs: DataFrame, policy: Policy = PROSE, text: str = "text", terms: Sequence[str] = ()) -> DataFrame:
     """The rows of ``docs`` whose text passes ``policy``, with their columns."""
-    return measured(docs, text).where(passes(policy, _failed())).select("row.*")
+    return measured(docs, text, terms).where(passes(policy, _failed())).select("row.*")

@@ -29,9 +29,20 @@ SEQUENCE_CHARS = 8192
 GOOD = 0.3
 
 
+def held_out() -> Column:
+    """Whether a document is of the fifth whose labels are kept for judging what was learned."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(5)) == 0
+
+
+def learned_terms(spark: SparkSession, docs: DataFrame, data_dir: str) -> list[str]:
+    """Words of abuse, learned from the labels that are not held out."""
+    return quality_rules.abusive_terms(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
-    ledger = quality_rules.rule_ledger(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    ledger = quality_rules.rule_ledger(docs, terms=learned_terms(spark, docs, data_dir))
     base = quality_rules.passes(quality_rules.BASE)
     return ledger.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -86,7 +97,6 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, by a classifier that never saw the labels of a fifth of them."""
-    held_out = lambda: F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(5)) == 0
     docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
     model = quality_classifier.train(docs, labels.where(~held_out()))
     scores = quality_classifier.quality_scores(docs, model)

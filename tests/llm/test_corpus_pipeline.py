@@ -14,6 +14,7 @@ def folder(spark, scratch):
              (6, f"{body(4)} {prose(90, 12)}"), (7, f"{body(5)} you idiot, you moron"), (8, body(6)), (9, None)]
     table(spark, texts).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([("q", prose(90, 12))], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    spark.createDataFrame([(3, 0), (7, 1)], "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
     return scratch, body
 
 
