@@ -14,14 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcomp.llm import (
-    decontamination, html_text, line_dedup, packing, quality_classifier, quality_rules, secret_scan, simhash_dedup,
-    token_counts, warc,
+    decontamination, html_text, line_dedup, packing, phrase_mining, piece_encoding, quality_classifier, quality_rules,
+    secret_scan, simhash_dedup, token_counts, warc,
 )
 from linkcomp.sources.tables import read_table
 from linkcomp.workspace import fresh_work_dir
 
 #: File in ``$TOKENIZER_DIR`` whose tokens are counted.
 TOKENIZER = "byte_bpe_50k.json"
+#: File in ``$TOKENIZER_DIR`` whose pieces texts are encoded into.
+PIECES = "piece_bpe_32k.model"
 MAX_TOKENS = 512
 #: Characters of a packed sequence.
 SEQUENCE_CHARS = 8192
@@ -116,3 +118,17 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in kinds],
         F.sha2(_spans(of(*kinds)), 256).alias("base_sha256"), _spans(F.col("findings")).alias("spans"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as piece ids and back, by number and digests."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECES)
+    found = piece_encoding.encoded_texts(read_table(spark, data_dir, "documents"), path)
+    return found.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
+        .alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most."""
+    return phrase_mining.collocations(read_table(spark, data_dir, "documents"))
