@@ -31,6 +31,9 @@ INSULTS_BY_LANGUAGE = {
             "subnormal", "tarad"), "(o|a|os|as|es)?"),
 }
 
+#: Labelled documents from which words of abuse are learned, at most.
+LEARNED_ROWS = 20_000
+
 #: The rules in the order of their bits, each true where a document fails it.
 #: New rules go at the end, so that stored ledgers keep their meaning.
 RULES = {
@@ -115,18 +118,21 @@ def _terms(lower: str) -> Column:
 
 
 def abusive_terms(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-                  toxic: str = "toxic", most: int = 10_000) -> list[str]:
+                  toxic: str = "toxic", max_rows: int = LEARNED_ROWS) -> list[str]:
     """Words that mark abuse in any language, learned from documents labelled 1 or 0 in ``toxic``.
 
     Such a word stands in three abusive documents or more, in at least one of 200 of
-    them, and in five times as many abusive documents as others."""
-    labels = labels.select(F.col(doc_id).alias("id"), F.col(toxic).alias("toxic")).where("toxic is not null").distinct()
+    them, and in five times as many abusive documents as others. At most ``max_rows`` labels
+    are used, chosen by a hash of their id, so that texts needn't be shuffled to meet them;
+    those without an id or a value are passed over."""
+    labels = labels.select(F.col(doc_id).alias("id"), F.col(toxic).alias("toxic")).where("toxic is not null and id is not null") \
+        .distinct().orderBy(F.xxhash64("id"), "id", "toxic").limit(max_rows)
     least = max(3, labels.where("toxic = 1").count() / 200)
     words = docs.select(F.col(doc_id).alias("id"), F.lower(text).alias("lower")).join(labels, "id") \
         .select("toxic", F.explode(F.array_distinct(_terms("lower"))).alias("term"))
     counts = words.where("term != ''").groupBy("term").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
     found = counts.where((F.col("bad") >= least) & (F.col("bad") >= 5 * (F.col("n") - F.col("bad"))))
-    return [r.term for r in found.orderBy(F.desc("bad"), "term").limit(most).collect()]
+    return sorted(r.term for r in found.collect())
 
 
 def measured(docs: DataFrame, text: str = "text", terms: Sequence[str] = ()) -> DataFrame:
