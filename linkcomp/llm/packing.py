@@ -62,11 +62,12 @@ def pack(lengths: Sequence[int], sources: Sequence, clusters: Sequence, capacity
     """``(bin, offset)`` for each document of at most ``capacity``."""
     per_bin = capacity * len(lengths) / max(1, sum(lengths))
     share, copies = Counter(sources), Counter(clusters)
-    lanes = {s: max(1, math.ceil(2 * per_bin * n / len(lengths))) for s, n in share.items()}
+    # No more lanes than documents, however short these are.
+    lanes = {s: min(n, max(1, math.ceil(2 * per_bin * n / len(lengths)))) for s, n in share.items()}
     starts, used = {}, 0
     for s, n in lanes.items():
         starts[s], used = used, used + n
-    cluster_bit = {c: 1 << (used + k) for k, c in enumerate(c for c, n in copies.items() if n > 1)}
+    cluster_bit = {c: 1 << (used + k) for k, c in enumerate(c for c, n in copies.items() if n > 1 and c is not None)}
 
     bins, placed, turn = Bins(capacity), [(0, 0)] * len(lengths), Counter()
     order = sorted(range(len(lengths)), key=lambda k: (-lengths[k], clusters[k] is not None, clusters[k] or 0))
@@ -99,11 +100,12 @@ def packed(docs: DataFrame, capacity: int, *, keep: Sequence[str] = ("doc_id",),
     of duplicates, to texts that are equal. A document longer than ``capacity``
     is cut: full pieces fill a bin each, and the rest is packed like a
     document. ``start`` counts within the document, ``offset`` within the bin. NULL and
-    empty texts have length 0; they take no room and are placed like others.
+    empty texts have length 0 and take no room. They are no duplicates of each other,
+    so one bin may hold many.
     Documents without a source are one source. Repeated rows are each placed.
     """
     length = F.char_length(text) if length is None else length
-    cluster = F.xxhash64(F.col(text)) if cluster is None else cluster
+    cluster = F.when(F.char_length(text) > 0, F.xxhash64(F.col(text))) if cluster is None else cluster
     rows = docs.select(*keep, F.col(source).cast("string").alias("_source"), cluster.cast("bigint").alias("_cluster"),
                        F.coalesce(length, F.lit(0)).cast("bigint").alias("_length"))
     kept = rows.schema.fields[:-3]

@@ -152,6 +152,13 @@ def test_packing(spark, odd_texts, no_docs):
     assert packing.packed(no_docs, 1000).count() == 0
 
 
+def test_empty_texts_share_bins(spark):
+    empty = spark.range(20_000).selectExpr("id doc_id", "if(id % 2 = 0, null, '') text", "'s' source")
+    assert packing.packed(empty, 1000).select("bin").distinct().count() == 1
+    bins = {r.doc_id: r.bin for r in packing.packed(table(spark, [(1, ""), (2, None), (3, "ab"), (4, "ab")]), 1000).collect()}
+    assert bins[3] != bins[4]
+
+
 def test_tightest_compatible_bin():
     """Each document against a search of all open bins."""
     draw = np.random.default_rng(2)
