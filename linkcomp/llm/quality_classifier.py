@@ -21,8 +21,8 @@ from linkcomp.llm.texts import map_texts
 PASSAGE_WORDS = 64
 #: Bytes of text described at once; a longer text is taken in such parts, cut between words.
 PART_BYTES = 4 << 20
-#: Documents that the classifier is fitted to at most, and passages of each that it is shown.
-TRAINING_ROWS, TRAINING_PASSAGES = 2000, 32
+#: Documents that the classifier is fitted to at most.
+TRAINING_ROWS = 2000
 
 _SPACE, _UPPER, _LOWER, _DIGIT, _STOP, _SHOUT, _BAR, _SYMBOL, _HIGH, _NEWLINE, _OTHER = range(11)
 _CLASSES = np.full(256, _OTHER, np.uint8)
@@ -134,22 +134,19 @@ def fit(bags: Sequence[np.ndarray], labels: Sequence[int], rounds: int = 250, ra
 
 
 def train(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
-          max_rows: int = TRAINING_ROWS, max_passages: int = TRAINING_PASSAGES) -> Classifier:
+          max_rows: int = TRAINING_ROWS) -> Classifier:
     """A classifier fitted to a sample of the labelled rows of ``docs``.
 
-    The sample has at most ``max_rows`` documents, chosen by a hash of their id,
-    and shows at most ``max_passages`` evenly spaced passages of each. Rows whose
-    label or id is NULL are left out. Without any labels every score is about the same.
+    The sample has at most ``max_rows`` documents, chosen by a hash of their id, with
+    all of their passages. Rows whose label or id is NULL are left out. Without any
+    labels every score is about the same.
     """
     chosen = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")) \
         .where(F.col("id").isNotNull()).orderBy(F.xxhash64("id"), "id", "label").limit(max_rows)
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, "id")
 
     def start():
-        def work(texts):
-            bags = map(describe, texts)
-            return [[b[np.linspace(0, len(b) - 1, min(len(b), max_passages)).astype(int)].tobytes() for b in bags]]
-        return work
+        return lambda texts: [[describe(t).tobytes() for t in texts]]
 
     described = map_texts(rows, ["id", "label"], "text", "bag binary", start)
     # An id may stand on any number of rows, so the sample is bounded once more.
