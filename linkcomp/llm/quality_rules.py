@@ -128,7 +128,7 @@ def abusive_terms(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id",
     labels = labels.select(F.col(doc_id).alias("id"), F.col(toxic).alias("toxic")).where("toxic is not null and id is not null") \
         .distinct().orderBy(F.xxhash64("id"), "id", "toxic").limit(max_rows)
     least = max(3, labels.where("toxic = 1").count() / 200)
-    words = docs.select(F.col(doc_id).alias("id"), F.lower(text).alias("lower")).join(labels, "id") \
+    words = docs.select(F.col(doc_id).alias("id"), F.lower(text).alias("lower")).join(F.broadcast(labels), "id") \
         .select("toxic", F.explode(F.array_distinct(_terms("lower"))).alias("term"))
     counts = words.where("term != ''").groupBy("term").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
     found = counts.where((F.col("bad") >= least) & (F.col("bad") >= 5 * (F.col("n") - F.col("bad"))))
