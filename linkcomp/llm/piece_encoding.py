@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 
@@ -48,7 +49,7 @@ class PieceEncoder:
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if n == 1 or p[:n] in reachable), None) for p in reachable}
         self.matches = ahocorasick.Automaton()
         for piece in reachable:
-            self.matches.add_word(piece, piece)
+            self.matches.add_word(piece, (len(piece) - 1, piece))
         if reachable:
             self.matches.make_automaton()
         self.fits = lru_cache(REMEMBERED_PAIRS)(lambda a, b: self.merged(a + b) == [a, b])
@@ -68,10 +69,8 @@ class PieceEncoder:
         """The same for a text of any length, by backtracking."""
         longest = list(text)
         if self.shorter:
-            for end, piece in self.matches.iter(text):
-                start = end + 1 - len(piece)
-                if len(piece) > len(longest[start]):
-                    longest[start] = piece
+            for end, (before, piece) in self.matches.iter(text):
+                longest[end - before] = piece  # matches come by their ends, so the longest comes last
         failed = bytearray(len(text) // 8 + 1)
         found, at = [], 0
         piece = longest[0] if text else None
@@ -91,6 +90,7 @@ class PieceEncoder:
         return found
 
 
+@lru_cache(1)  # a worker keeps it, and the words it knows, from task to task
 def load_codec(path: str) -> tuple[Callable[[str], np.ndarray], Callable[[np.ndarray], str]]:
     """Functions from a text to its ids, an end id last, and from ids to their text.
 
@@ -110,16 +110,19 @@ def load_codec(path: str) -> tuple[Callable[[str], np.ndarray], Callable[[np.nda
     encoder = PieceEncoder({p.piece: p.score for p in model.pieces if p.type == kinds.NORMAL})
     byte_ids = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     end = np.int32(processor.eos_id()).tobytes()
-    # Words can be encoded apart if no piece has a space behind another character.
-    apart = not any(SPACE in piece.lstrip(SPACE) for piece in ids)
-    word = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if apart else r"(?s:.+)")
+    # Words can be encoded apart if no piece has a space behind another character, and so
+    # can characters that are in no longer piece, such as line ends.
+    longer = [piece for piece in ids if len(piece) > 1]
+    joining = re.escape("".join(sorted(set("".join(longer)) - {SPACE})))
+    apart = joining and not any(SPACE in piece.lstrip(SPACE) for piece in longer)
+    word = re.compile(f"{SPACE}+[{joining}]*|[{joining}]+|[^{SPACE}{joining}]+" if apart else r"(?s:.+)")
     known: dict[str, bytes] = {}
 
     def encoded(part: str) -> bytes:
         found: list[int] = []
         for piece in encoder.encode(part):
             found += [ids[piece]] if piece in ids else [byte_ids[b] for b in piece.encode("utf-8", "surrogatepass")]
-        return np.array(found, np.int32).tobytes()
+        return array("i", found).tobytes()
 
     def encode(text: str) -> np.ndarray:
         if len(known) > REMEMBERED:
