@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from linkcomp.operators import components as cc
 from linkcomp.operators import edges as ops
 from linkcomp.plans import edge_files as ef
+from linkcomp.plans import exports
 from linkcomp.plans import incremental as inc
+from linkcomp.plans import link_structure as structure
 from linkcomp.plans import named_graphs as ng
 from linkcomp.plans import whole_graph as wg
 from linkcomp.plans.business_graphs import (
@@ -247,6 +249,41 @@ def monthly_component_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return ng.monthly_component_growth(_links(spark, data_dir), cutoffs)
 
 
+# -- how graphs hold together ----------------------------------------------------------
+
+def bridge_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return structure.bridge_links(_links(spark, data_dir))
+
+
+def component_join_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return structure.component_join_links(_links(spark, data_dir))
+
+
+def component_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return structure.component_paths(_links(spark, data_dir))
+
+
+def component_diameter_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    return structure.component_diameter_bound(_links(spark, data_dir))
+
+
+def component_stability_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return structure.component_stability_by_day(_links(spark, data_dir))
+
+
+def monthly_link_forest(spark: SparkSession, data_dir: str, forest_dir: str | None = None) -> DataFrame:
+    """The forest kept in ``forest_dir``, brought up to date month by month."""
+    return structure.monthly_link_forest(_links(spark, data_dir), _out(spark, forest_dir, "link-forest"))
+
+
+def compact_id_edge_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return exports.compact_id_edge_list(_links(spark, data_dir), _out(spark, out_dir, "compact-ids"))
+
+
+def component_split_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return exports.component_split_export(_links(spark, data_dir), _out(spark, out_dir, "component-files"))
+
+
 # -- incremental updates -------------------------------------------------------------
 
 def incremental_component_upsert(spark: SparkSession, data_dir: str,
