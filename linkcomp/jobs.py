@@ -246,7 +246,7 @@ def links_as_of_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_component_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoffs = ng.month_starts(GROWTH_FIRST_MONTH, GROWTH_LAST_MONTH)
-    return ng.monthly_component_growth(_links(spark, data_dir), cutoffs)
+    return structure.monthly_component_growth(_links(spark, data_dir), cutoffs)
 
 
 # -- how graphs hold together ----------------------------------------------------------

@@ -246,7 +246,10 @@ class ComponentsRun:
         previous = self._state(k - 1)
         cols = [*self.keys, "src", "dst"]
         metrics = Observation(f"components_round_{k}")
-        state = small_star(large_star(previous, self.keys), self.keys)
+        # Stored in between, as the small star reads the large star's pairs twice.
+        half = f"{self.work_dir}/half"
+        large_star(previous, self.keys).write.mode("overwrite").parquet(half)
+        state = small_star(self.spark.read.parquet(half), self.keys)
         is_new = F.lit(None).cast("boolean")
         if self.count_changes:
             state = state.join(previous.withColumn("_old", F.lit(True)), cols, "left")

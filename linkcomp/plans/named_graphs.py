@@ -13,15 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkcomp.functions.ids import normalized_graph
-from linkcomp.operators.components import (
-    ComponentsRun,
-    connected_components,
-    oriented_pairs,
-)
+from linkcomp.operators.components import ComponentsRun, connected_components, oriented_pairs
 from linkcomp.workspace import fresh_work_dir
 
 DEFAULT_MIN_DEGREE = 100
@@ -423,55 +419,3 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.datetime]:
 def links_as_of(links: DataFrame, cutoff: dt.datetime, column: str = "added_at") -> DataFrame:
     """Links whose ``column`` is before ``cutoff``."""
     return links.where(F.col(column) < F.lit(cutoff))
-
-
-def monthly_component_growth(links: DataFrame, cutoffs: list[dt.datetime]) -> DataFrame:
-    """``graph, cutoff, n_edges, n_nodes, n_components`` for each graph with
-    links and each cut-off, over the rows made before it.
-
-    Graphs are contracted as they grow. Once the links of one period are joined,
-    later links are rewritten onto the components they reach, and those inside one
-    component go, so each link enters the component rounds at most once. A graph
-    has as many components as nodes, less the nodes merged into others so far.
-    """
-    spark = links.sparkSession
-    work_dir = fresh_work_dir(spark, "component-growth")
-    cutoffs = sorted(cutoffs)
-    # The first cut-off a row counts for; NULL if it counts for none.
-    step = F.coalesce(*[F.when(F.col("added_at") < F.lit(c), F.lit(k)) for k, c in enumerate(cutoffs)])
-    stepped = named_links(links).withColumn("step", step)
-
-    rows = stepped.groupBy("graph", "step").agg(F.count(F.lit(1)).alias("n_edges"))
-    nodes = (
-        appearances(stepped, "step")
-        .groupBy("graph", "node").agg(F.min("step").alias("step"))
-        .groupBy("graph", "step").agg(F.count(F.lit(1)).alias("n_nodes"))
-    )
-    counts = rows.unionByName(nodes, allowMissingColumns=True)
-
-    waiting = oriented_pairs(stepped.where(F.col("step").isNotNull()), ["graph", "step"])
-    for k in range(len(cutoffs)):
-        waiting.write.parquet(f"{work_dir}/links-{k}")
-        waiting = spark.read.parquet(f"{work_dir}/links-{k}")
-        labels = connected_components(waiting.where(F.col("step") == k), keys=["graph"], keep_isolated=False)
-        merged = labels.where(F.col("node") != F.col("component"))
-        counts = counts.unionByName(
-            merged.groupBy("graph").agg(F.count(F.lit(1)).alias("n_merged")).withColumn("step", F.lit(k)),
-            allowMissingColumns=True)
-        later = waiting.where(F.col("step") > k)
-        for end in ("src", "dst"):
-            onto = merged.select("graph", F.col("node").alias(end), "component")
-            later = later.join(onto, ["graph", end], "left").withColumn(end, F.coalesce("component", end)).drop("component")
-        waiting = oriented_pairs(later, ["graph", "step"])
-
-    def so_far(column: str, k: int) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("step") <= k, F.col(column))), F.lit(0))
-
-    per_cutoff = [
-        F.struct(
-            F.lit(c).alias("cutoff"), so_far("n_edges", k).alias("n_edges"), so_far("n_nodes", k).alias("n_nodes"),
-            (so_far("n_nodes", k) - so_far("n_merged", k)).alias("n_components"),
-        )
-        for k, c in enumerate(cutoffs)
-    ]
-    return counts.groupBy("graph").agg(F.array(*per_cutoff).alias("growth")).select("graph", F.inline("growth"))
