@@ -32,6 +32,8 @@ BLOCKS = frozenset(
 SILENT = frozenset(
     "annotation annotation-xml audio button canvas datalist iframe noframes noscript object script select style svg template textarea "
     "title video".split())
+#: Of these, the ones that the end of a block around them ends too.
+LOOSE = frozenset("audio button canvas datalist noscript select video".split())
 #: Elements in which, as in XML, a slash ends any start tag.
 FOREIGN = frozenset(("math", "svg"))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,9 +43,14 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 #: Elements that an end tag or the start of a neighbour doesn't reach across.
 FENCES = frozenset("html body table td th ul ol dl div article section main aside form blockquote".split())
 
+#: Elements open at once. What opens beyond that takes the last one's place, as in browsers, so a
+#: page takes time in proportion to its length.
+MOST_OPEN = 512
+
 #: Elements that say nothing of the place where they stand.
 PLAIN = frozenset("page html body text p br ul ol li dl dt dd table tbody thead tr td th h2 h3 h4 h5 h6 div".split())
 
+_UNFINISHED = re.compile("<[a-zA-Z/!?]")
 _NAMED = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -58,8 +65,11 @@ class Page(HTMLParser):
         self.parents, self.names, self.words, self.texts, self.marks = [-1], ["page"], [()], [None], [None]
         self.open: list[tuple[str, int]] = [("page", 0)]  # tag, node; inline elements have their block's node
         self.leaf, self.silent, self.links = None, [], 0
+        self.within: list[str] = []  # blocks that opened inside silent elements
         self.linked: dict[int, int] = defaultdict(int)
         self.feed(html)
+        if _UNFINISHED.match(self.rawdata):
+            self.rawdata = ""  # a comment or tag that the page's end cuts off
         self.close()
 
     def _node(self, name: str, words: Sequence[str] = (), text: list | None = None, mark: str | None = None) -> int:
@@ -79,7 +89,11 @@ class Page(HTMLParser):
         if self.silent or tag in SILENT:
             if tag in SILENT:
                 self.silent.append(tag)
+            elif tag in BLOCKS and tag != "hr":
+                self.within.append(tag)
             return
+        if len(self.open) >= MOST_OPEN and tag not in VOID:
+            self._pop(MOST_OPEN - 1)
         if tag in BLOCKS:
             for depth in range(len(self.open) - 1, 0, -1):
                 above = self.open[depth][0]
@@ -110,7 +124,14 @@ class Page(HTMLParser):
         if self.silent:
             if tag in self.silent:
                 del self.silent[self.silent.index(tag):]
-            return
+            elif tag in self.within:
+                del self.within[self.within.index(tag):]
+            elif tag in FENCES and LOOSE.issuperset(self.silent) and any(above == tag for above, _ in self.open):
+                self.silent.clear()
+            if not self.silent:
+                self.within.clear()
+            if self.silent or tag not in FENCES:
+                return
         for depth in range(len(self.open) - 1, 0, -1):
             above = self.open[depth][0]
             if above == tag:
