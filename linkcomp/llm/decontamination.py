@@ -2,7 +2,7 @@
 
 Test items are normalised to words and cut into windows of consecutive words.
 All windows of a bounded part of the benchmark form one Aho-Corasick automaton,
-and each text is scanned once by it. Matches are carried back from the
+whose letters are whole words, and each text is scanned once by it. Matches are carried back from the
 normalised text to word numbers and to offsets in the original.
 """
 
@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkcomp.llm.texts import map_texts
+from linkcomp.workspace import fresh_work_dir
 
-#: Bytes of benchmark text in one automaton; a larger benchmark is scanned in parts.
-MAX_BENCHMARK_BYTES = 8 << 20
+#: Bytes of benchmark text in one automaton; a larger benchmark is scanned for in parts. An automaton
+#: takes some 100 bytes of memory for each.
+MAX_BENCHMARK_BYTES = 2 << 20
 
 # In UTF-8: ASCII letters and digits, and every byte of other characters.
 _BLANKED = bytes(range(0x30)) + bytes(range(0x3A, 0x61)) + bytes(range(0x7B, 0x80))
@@ -34,44 +36,42 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().translate(_TO_SPACES).split()
 
 
-def _joined(words: Sequence[bytes]) -> str:
-    """Words between single spaces, one character a byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def build_automaton(items: Sequence[tuple[str, str]], window: int) -> ahocorasick.Automaton | None:
-    """An automaton over the windows of ``(item id, text)`` rows; a shorter item
-    is one window. None if no item has a word."""
-    owners = defaultdict(set)
-    for item, text in items:
-        words = normal_words(text)
-        for k in range(max(1, len(words) - window + 1) if words else 0):
-            owners[_joined(words[k:k + window])].add(item)
-    if not owners:
-        return None
-    automaton = ahocorasick.Automaton()
-    for pattern, ids in owners.items():
-        automaton.add_word(pattern, (len(pattern), tuple(ids)))
-    automaton.make_automaton()
-    return automaton
-
-
-def scan(automaton: ahocorasick.Automaton | None, words: list[bytes]) -> tuple[list[int], set]:
-    """Numbers of the words inside any match, ascending, and the items matched."""
-    items, marks = set(), []
-    if automaton is not None and words:
-        for end, (length, ids) in automaton.iter(_joined(words)):
-            marks.append((end - length + 1, end))
+class Windows:
+    """The windows of ``(item id, text)`` rows in one automaton; a shorter item is one window.
+
+    Each word of the benchmark is one letter to the automaton, and all other words are NUL."""
+
+    def __init__(self, items: Sequence[tuple[str, str]], window: int):
+        self.letters: dict[bytes, str] = {}
+        owners = defaultdict(set)
+        for item, text in items:
+            words = self._spelt(normal_words(text))
+            for k in range(max(1, len(words) - window + 1) if words else 0):
+                owners[words[k:k + window]].add(item)
+        self.automaton = ahocorasick.Automaton()
+        for pattern, ids in owners.items():
+            self.automaton.add_word(pattern, (len(pattern), tuple(ids)))
+        if owners:
+            self.automaton.make_automaton()
+
+    def _spelt(self, words: list[bytes]) -> str:
+        for word in words:
+            if word not in self.letters:
+                n = len(self.letters) + 1
+                self.letters[word] = chr(n if n < 0xD800 else n + 0x800)  # surrogates are no letters
+        return "".join(map(self.letters.__getitem__, words))
+
+    def scan(self, words: list[bytes]) -> tuple[list[int], set]:
+        """Numbers of the words inside any match, ascending, and the items matched."""
+        items, change = set(), np.zeros(len(words) + 1, np.int64)
+        if not words or not self.letters:
+            return [], items
+        letter = self.letters.get
+        for end, (length, ids) in self.automaton.iter("".join([letter(w, "\0") for w in words])):
+            change[end - length + 1] += 1
+            change[end + 1] -= 1
             items.update(ids)
-    if not marks:
-        return [], items
-    # Word k stands between the k-th and the next space of the joined text.
-    spaces = np.cumsum([0, *(len(w) + 1 for w in words)])
-    first, last = np.searchsorted(spaces, np.array(marks).T)
-    change = np.zeros(len(words) + 1, np.int64)
-    np.add.at(change, first, 1)
-    np.add.at(change, last, -1)
-    return np.flatnonzero(np.cumsum(change)[:-1]).tolist(), items
+        return np.flatnonzero(np.cumsum(change)[:-1]).tolist() if items else [], items
 
 
 def located(text: str, hits: Sequence[int]) -> list[dict]:
@@ -80,15 +80,6 @@ def located(text: str, hits: Sequence[int]) -> list[dict]:
     return [{"word": k, "start": at[k][0], "end": at[k][1]} for k in hits]
 
 
-def _parts(benchmark: DataFrame, item: str, text: str, limit: int) -> list[list[tuple[str, str]]]:
-    """The benchmark's rows in parts of about ``limit`` bytes at most."""
-    rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).cast("string").alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = math.ceil(size / limit)
-    part = F.pmod(F.xxhash64("item", "text"), F.lit(max(1, n)))
-    return [[(r.item, r.text) for r in rows.where(part == k).collect()] for k in range(n)]
-
-
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, *, keep: Sequence[str] = ("doc_id",),
                    text: str = "text", item: str = "item_id", item_text: str = "text", window: int = 10,
                    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES) -> DataFrame:
@@ -100,34 +91,45 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, *, keep: Sequence[str]
     NULL and empty texts have no words and no hits; items without a word match
     nothing, and an item without an id is matched but not listed. Repeated rows
     each give a row. A benchmark of more than ``max_benchmark_bytes`` is scanned
-    for in as many passes as it needs.
+    for in as many passes as it needs. Each pass takes a part of its items to the tasks,
+    and what it found is stored before the next part is read.
     """
-    context = docs.sparkSession.sparkContext
-    parts = _parts(benchmark, item, item_text, max_benchmark_bytes) or [[]]
+    spark = docs.sparkSession
+    items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).cast("string").alias("text"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_parts = max(1, math.ceil(size / max_benchmark_bytes))
+    part = F.pmod(F.xxhash64("item", "text"), F.lit(n_parts))
+    work_dir = fresh_work_dir(spark, "benchmark")
+
     hit = "array<struct<word:int,start:int,end:int>>"
     state = docs.select(F.struct(*keep).alias("kept"), F.col(text).cast("string").alias("text"),
                         F.array().cast(hit).alias("hits"), F.array().cast("array<string>").alias("items"))
-    for k, part in enumerate(parts, start=1):
-        sent = context.broadcast(part)
+    for k in range(n_parts):
+        sent = spark.sparkContext.broadcast([(r.item, r.text) for r in items.where(part == k).collect()])
 
         def start(sent=sent):
-            automaton = build_automaton(sent.value, window)
+            windows = Windows(sent.value, window)
 
             def work(texts):
-                n_words, hits, items = [], [], []
+                n_words, hits, found = [], [], []
                 for t in texts:
                     words = normal_words(t)
-                    numbers, matched = scan(automaton, words)
+                    numbers, matched = windows.scan(words)
                     n_words.append(len(words))
                     hits.append(located(t, numbers))
-                    items.append([i for i in matched if i is not None])
-                return n_words, hits, items
+                    found.append([i for i in matched if i is not None])
+                return n_words, hits, found
             return work
 
-        carried = ["kept", "hits", "items"] if k == len(parts) else ["kept", "hits", "items", "text"]
-        found = map_texts(state, carried, "text", f"n_words bigint, new_hits {hit}, new_items array<string>", start)
-        state = found.withColumns({"hits": F.array_union("hits", "new_hits"),
-                                   "items": F.array_union("items", "new_items")})
+        last = k == n_parts - 1
+        found = map_texts(state, ["kept", "hits", "items"] + ["text"] * (not last), "text",
+                          f"n_words bigint, new_hits {hit}, new_items array<string>", start)
+        state = found.select("kept", *["text"] * (not last), "n_words", F.array_union("hits", "new_hits").alias("hits"),
+                             F.array_union("items", "new_items").alias("items"))
+        if not last:
+            state.write.mode("overwrite").parquet(f"{work_dir}/{k % 2}")
+            state = spark.read.parquet(f"{work_dir}/{k % 2}")
+            sent.destroy()
     return state.select("kept.*", "n_words", F.array_sort("hits").alias("hits"),
                         F.array_sort("items").alias("items"))
 
