@@ -8,6 +8,7 @@ documents hold it, and joins the findings back to all of them.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -48,8 +49,6 @@ RULES = BASE_RULES + (
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}", hints=("xox",)),
     Rule("signed_web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", hints=("eyj",)),
 )
-RULES_VERSION = "2"
-
 FINDING = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -73,15 +72,17 @@ def scan_texts(docs: DataFrame, keep: Sequence[str], text: str, rules: Sequence[
 
 
 def secret_findings(docs: DataFrame, *, path: str = "doc_id", text: str = "text", rules: Sequence[Rule] = RULES,
-                    rules_version: str = RULES_VERSION, ledger_dir: str | None = None) -> DataFrame:
+                    ledger_dir: str | None = None) -> DataFrame:
     """``path, blob, findings`` for every row of ``docs``.
 
     ``blob`` is the text's SHA-256; ``findings`` are its secrets by start and
     order of the rules, with offsets in characters. NULL counts as empty. Rows
     without a path, and repeated rows, each give a row. ``ledger_dir`` keeps the
     ledger between runs; a run adds what was new as one part, so a run that
-    stopped half way leaves nothing behind. Without it the run starts afresh.
+    stopped half way leaves nothing behind. Without it the run starts afresh. Changed
+    ``rules`` are another version, for which every text is scanned again.
     """
+    rules_version = hashlib.sha256(repr(tuple(rules)).encode()).hexdigest()
     spark = docs.sparkSession
     run_dir = fresh_work_dir(spark, "secret-scan")
     ledger = f"{(ledger_dir or run_dir).rstrip('/')}/scanned"
