@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkcomp.workspace import fresh_work_dir
+
 #: Records a file holds at most. Files are read whole, one at a time.
 RECORDS_PER_FILE = 5000
 
@@ -53,7 +55,8 @@ def write_archives(records: DataFrame, path: str, *, key: str = "page_id", url:
     Of rows with equal payloads of at least ``min_revisit_bytes`` bytes, the one
     with the smallest key is a ``response`` and the others revisit it; a repeated
     row with that key is a ``response`` again. A NULL payload counts as empty, a
-    row without a key sorts last, and a NULL url leaves its header out.
+    row without a key sorts last and gets a random record id, and a NULL url leaves its
+    header out.
     """
     rows = records.select(
         F.col(key).alias("key"), F.regexp_replace(F.col(url).cast("string"), r"[\r\n]", "").alias("url"),
@@ -61,7 +64,10 @@ def write_archives(records: DataFrame, path: str, *, key: str = "page_id", url:
     ).withColumn("digest", base32_sha1("payload"))
     firsts = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest").agg(
         F.min("key").alias("first_key"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    placed = rows.join(firsts, "digest", "left")
+    # Stored, so that the copies of a very common payload can be split over tasks in the join.
+    firsts_path = f"{fresh_work_dir(records.sparkSession, 'payloads')}/repeated"
+    firsts.write.parquet(firsts_path)
+    placed = rows.join(records.sparkSession.read.parquet(firsts_path), "digest", "left")
     revisits = F.col("n").isNotNull() & ~F.col("key").eqNullSafe(F.col("first_key"))
 
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -69,7 +75,7 @@ def write_archives(records: DataFrame, path: str, *, key: str = "page_id", url:
     block = F.concat(http, F.when(revisits, F.lit("")).otherwise(F.col("payload")))
     head = _fields(
         ("WARC-Type", F.when(revisits, "revisit").otherwise("response")),
-        ("WARC-Record-ID", _uri("key")),
+        ("WARC-Record-ID", F.coalesce(_uri("key"), F.concat(F.lit("<urn:uuid:"), F.expr("uuid()"), F.lit(">")))),
         ("WARC-Target-URI", F.col("url")),
         ("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
                                     "yyyy-MM-dd'T'HH:mm:ss'Z'")),
