@@ -28,10 +28,7 @@ from linkcomp.plans.business_graphs import (
     order_chain_components,
 )
 from linkcomp.sources.tables import read_table
-from linkcomp.workspace import fresh_work_dir
-
-# Jobs over the business tables live with their graph builders.
-BUSINESS_GRAPH_JOBS = (co_purchase_components, order_chain_components, event_chain_components)
+from linkcomp.workspace import fresh_work_dir, was_stopped
 
 # The day from which links count as new for the incremental jobs (UTC).
 UPDATE_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -338,9 +335,15 @@ def malformed_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(f"{path}/quarantine")
 
 
-def edge_file_components(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per-file labels, also exported as CSV sorted by file and node."""
-    return ef.export_file_components(_lines(spark, data_dir), _out(spark, out_dir, "edge-file-components-csv"))
+def edge_file_components(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         work_dir: str | None = None) -> DataFrame:
+    """Per-file labels, also exported as CSV sorted by file and node.
+
+    Given the same ``work_dir`` and ``out_dir``, a run that was stopped goes on from its last
+    round, or writes the export that it had not finished. A finished export is an error."""
+    path = _out(spark, out_dir, "edge-file-components-csv")
+    mode = "append" if was_stopped(spark, path) else "error"
+    return ef.export_file_components(_lines(spark, data_dir), path, mode=mode, work_dir=work_dir)
 
 
 def edge_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,4 +372,3 @@ def dataset_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_lines_catalog_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return ef.edge_lines_catalog_check(_lines(spark, data_dir), _files(spark, data_dir))
-

@@ -8,10 +8,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcomp.operators.components import connected_components
+from linkcomp.operators.running_totals import previous_row
 from linkcomp.sources.tables import read_table
 
 BULK_QUANTITY = 46
@@ -36,12 +37,9 @@ def co_purchase_edges(lineitem: DataFrame, min_quantity: float = BULK_QUANTITY)
 def sequence_edges(df: DataFrame, group: str, order: list[str], node: str) -> DataFrame:
     """Link each row's ``node`` to the previous row's within ``group``
     (NULL forms a group of its own), ordered by ``order`` ascending, NULL first."""
-    w = Window.partitionBy(group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return (
-        df.select(F.lag(node).over(w).alias("src"), F.col(node).alias("dst"))
-        .where(F.col("src").isNotNull())
-        .select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
-    )
+    rows = df.select(group, *[c for c in order if c != node], node).where(F.col(node).isNotNull())
+    return previous_row(rows, group, order, node, "before").where("before is not null").select(
+        F.col("before").cast("bigint").alias("src"), F.col(node).cast("bigint").alias("dst"))
 
 
 def co_purchase_components(spark: SparkSession, data_dir: str) -> DataFrame:

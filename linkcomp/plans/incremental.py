@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkcomp.functions.ids import normalized_graph
-from linkcomp.operators.components import connected_components
+from linkcomp.operators.components import connected_components, own_shuffle
 from linkcomp.plans.named_graphs import link_components, named_links
 from linkcomp.sources.versioned import VersionedTable
 
@@ -55,8 +55,9 @@ def contracted_update_by_key(mapping: DataFrame, new_edges: DataFrame, key: str,
     relabel = (
         merged.join(labels.select(key, F.col("component").alias("node")).distinct(), [key, "node"])
         .where(F.col("component") < F.col("node"))
-        .select(key, F.col("node").alias("old_component"), F.col("component").alias("new_component"))
+        .select(key, own_shuffle("node").alias("old_component"), F.col("component").alias("new_component"))
     )
+    # A large component is one key here, whose rows can be split over tasks.
     changed = labels.withColumnRenamed("component", "old_component").join(relabel, [key, "old_component"])
     # Nodes of the new rows that the store does not have yet.
     endpoints = (
@@ -114,7 +115,8 @@ def component_merges(before: DataFrame, new_links: DataFrame,
         .unionByName(changes.where(F.col("old_component").isNull()).select(
             "graph", "node", "old_component", F.col("new_component").alias("component")))
     )
-    touched = changes.select("graph", F.col("new_component").alias("component")).distinct()
+    touched = changes.select("graph", F.col("new_component").alias("component")).distinct() \
+        .withColumn("component", own_shuffle("component"))
     return (
         after.join(touched, ["graph", "component"])
         .groupBy("graph", "component").agg(

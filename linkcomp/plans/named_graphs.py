@@ -89,6 +89,14 @@ def node_degree(links: DataFrame) -> DataFrame:
     )
 
 
+def stored_degrees(links: DataFrame) -> DataFrame:
+    """:func:`node_degree` as a stored table, which can be joined to the links of a hub like
+    :func:`stored_components`."""
+    path = fresh_work_dir(links.sparkSession, "node-degrees")
+    node_degree(links).write.parquet(path)
+    return links.sparkSession.read.parquet(path)
+
+
 def with_labels(links: DataFrame, mapping: DataFrame) -> DataFrame:
     """Named-graph rows with the component of their non-null ids as ``component``."""
     g = named_links(links).withColumn("node", F.coalesce("src", "dst")).where(F.col("node").isNotNull())
@@ -275,7 +283,7 @@ def components_without_hubs(links: DataFrame, min_degree: int = DEFAULT_MIN_DEGR
                             degrees: DataFrame | None = None) -> DataFrame:
     """``graph, node, component`` for every non-hub node after removing hubs
     (degree >= ``min_degree``) and every row touching one."""
-    degrees = degrees if degrees is not None else node_degree(links)
+    degrees = degrees if degrees is not None else stored_degrees(links)
     hubs = degrees.where(F.col("degree") >= min_degree).select("graph", "node")
     keep_nodes = degrees.where(F.col("degree") < min_degree).select("graph", "node")
     g = named_links(links).select("graph", "src", "dst")
@@ -291,7 +299,7 @@ def components_without_hubs(links: DataFrame, min_degree: int = DEFAULT_MIN_DEGR
 def component_hub_dependence(links: DataFrame, min_degree: int = DEFAULT_MIN_DEGREE) -> DataFrame:
     """``graph, component, n_nodes, n_hubs, n_pieces, largest_piece``: how each
     component falls apart when its hubs are removed."""
-    degrees = node_degree(links)
+    degrees = stored_degrees(links)
     full = link_components(links)
     pieces = components_without_hubs(links, min_degree, degrees).withColumnRenamed("component", "piece")
     hub_flag = degrees.select("graph", "node", (F.col("degree") >= min_degree).alias("is_hub"))

@@ -67,3 +67,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def was_stopped(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was started there and ended before any of its files were in place."""
+    if not _path_exists(spark, path) or _path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        return False
+    return not spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()
