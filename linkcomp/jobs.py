@@ -268,6 +268,10 @@ def component_stability_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.component_stability_by_day(_links(spark, data_dir))
 
 
+def component_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return structure.component_history(_links(spark, data_dir))
+
+
 def monthly_link_forest(spark: SparkSession, data_dir: str, forest_dir: str | None = None) -> DataFrame:
     """The forest kept in ``forest_dir``, brought up to date month by month."""
     return structure.monthly_link_forest(_links(spark, data_dir), _out(spark, forest_dir, "link-forest"))

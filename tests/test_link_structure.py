@@ -171,6 +171,35 @@ def test_label_changes_by_day(rows, short):
     assert sorted(map(tuple, got)) == sorted(labels_by_day([r for r in rows if r[2] != "path"]))
 
 
+def test_component_history(rows, short):
+    """Against relabelling at every instant."""
+    received = defaultdict(list)
+    for a, b, graph, _, at in rows:
+        if graph and graph != "path":
+            received[at].append(((graph.strip().lower(), a), (graph.strip().lower(), b)))
+    label, members, begun, want = {}, {}, {}, set()
+    for at, pairs in sorted(received.items()):
+        touched = {}
+        for pair in pairs:
+            known = [x for x in pair if x[1] is not None]
+            for x in known:
+                if x not in label:
+                    touched[x], label[x], members[x] = None, x, [x]
+            if len(known) == 2 and label[known[0]] != label[known[1]]:
+                low, high = sorted(label[x] for x in known)
+                for x in members.pop(high):
+                    touched.setdefault(x, label[x])
+                    label[x] = low
+                    members[low].append(x)
+        for x, before in touched.items():
+            if before is not None:
+                want.add((*x, before[1], begun[x], at))
+            begun[x] = at
+    want |= {(*x, label[x][1], begun[x], None) for x in label}
+    got = link_structure.component_history(short).collect()
+    assert set(map(tuple, got)) == want and len(got) == len(want)
+
+
 def test_merge_tree_sizes(spark):
     links = [(1, 2, 0), (3, 4, 1), (4, 5, 1), (2, 5, 5), (0, 1, 6), (3, 5, 6), (9, 9, 2)]
     got = merge_tree(spark.createDataFrame(links, "src bigint, dst bigint, step int")).collect()
@@ -234,6 +263,7 @@ def test_no_links(spark, links, scratch):
     none = links.limit(0)
     assert link_structure.component_paths(none).count() == link_structure.bridge_links(none).count() == 0
     assert link_structure.component_join_links(none).count() == link_structure.component_stability_by_day(none).count() == 0
+    assert link_structure.component_history(none).count() == 0
     assert link_structure.monthly_link_forest(none, f"{scratch}/f").count() == exports.compact_id_edge_list(none, f"{scratch}/c").count() == 0
     assert exports.component_split_export(none, f"{scratch}/s").count() == 0
     forest, roots = spanning_forest(spark.createDataFrame([(1, 1, 0)], "src bigint, dst bigint, w int"), ["w"])
