@@ -252,6 +252,10 @@ def bridge_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.bridge_links(_links(spark, data_dir))
 
 
+def cut_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return structure.cut_nodes(_links(spark, data_dir))
+
+
 def component_join_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.component_join_links(_links(spark, data_dir))
 

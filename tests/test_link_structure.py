@@ -129,6 +129,24 @@ def test_bridges(rows, short):
     assert set(map(tuple, got)) == want and len(got) == len(want)
 
 
+def test_cut_nodes(rows, short):
+    """Each node taken away in turn."""
+    near, _ = neighbours([r for r in rows if r[2] != "path"])
+    root = {k: v[0] for k, v in hops(near).items()}
+    members, want = defaultdict(set), set()
+    for (graph, node), label in root.items():
+        members[graph, label].add(node)
+    for (graph, _), nodes in members.items():
+        for lost in nodes:
+            rest = nodes - {lost}
+            label = components(rest, [(a, b) for a in rest for b in near[graph, a] if b != lost])
+            sizes = Counter(label.values())
+            if len(sizes) > 1:
+                want.add((graph, lost, len(sizes), len(rest) - max(sizes.values())))
+    got = link_structure.cut_nodes(short).collect()
+    assert set(map(tuple, got)) == want and len(got) == len(want) > 100
+
+
 def test_every_link_of_a_long_path_is_a_bridge(links):
     got = link_structure.bridge_links(links.where("graph = 'path'")).collect()
     assert Counter(r.n_cut_off for r in got) == Counter(min(k, LONG_PATH - k) for k in range(1, LONG_PATH))
@@ -261,7 +279,7 @@ def test_split_files_hold_whole_components(rows, short, scratch, spark):
 
 def test_no_links(spark, links, scratch):
     none = links.limit(0)
-    assert link_structure.component_paths(none).count() == link_structure.bridge_links(none).count() == 0
+    assert link_structure.component_paths(none).count() == link_structure.bridge_links(none).count() == link_structure.cut_nodes(none).count() == 0
     assert link_structure.component_join_links(none).count() == link_structure.component_stability_by_day(none).count() == 0
     assert link_structure.component_history(none).count() == 0
     assert link_structure.monthly_link_forest(none, f"{scratch}/f").count() == exports.compact_id_edge_list(none, f"{scratch}/c").count() == 0
