@@ -10,8 +10,8 @@ what a full recomputation over all rows would give:
 Component updates only touch what the new rows reach. Each stored component is
 contracted to its label (its smallest id), the new rows are rewritten onto
 those labels, and the component rounds run on that small graph alone. Labels
-that drop, and nodes seen for the first time, are the only rows written as
-changes; every other stored row is carried over unchanged.
+that drop, and nodes seen for the first time, are the only rows written; every
+other stored row stays where it is.
 """
 
 from __future__ import annotations
@@ -86,11 +86,9 @@ def upsert_components(store: VersionedTable, new_links: DataFrame, batch_id: str
     and return the current mapping."""
     if store.applied(batch_id):
         return store.read()
-    stored = store.read()
-    delta = contracted_update(stored, new_links, work_dir).select(
+    delta = contracted_update(store.read(), new_links, work_dir).select(
         "graph", "node", F.col("new_component").alias("component"))
-    kept = stored.join(delta.select("graph", "node"), ["graph", "node"], "left_anti")
-    store.commit(kept.unionByName(delta), batch_id)
+    store.upsert(delta, ["graph", "node"], batch_id)
     return store.read()
 
 
@@ -207,8 +205,7 @@ def merge_edge_batch(store: VersionedTable, quarantine_dir: str, links: DataFram
             F.least("n.first_received_at", "s.first_received_at").alias("first_received_at"),
         )
     )
-    kept = stored.join(incoming.select(*key), key, "left_anti")
-    store.commit(kept.unionByName(changed), batch_id)
+    store.upsert(changed, key, batch_id)
     return store.read().select(*EDGE_TABLE_COLUMNS)
 
 

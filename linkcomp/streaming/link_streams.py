@@ -143,11 +143,9 @@ def _upsert_batches(store: VersionedTable, key: str, to_edges, work_root: str):
         if store.current_version() is None:
             empty = batch.sparkSession.createDataFrame([], f"{key} string, node bigint, component bigint")
             store.commit(empty, "empty")
-        stored = store.read()
-        delta = contracted_update_by_key(stored, edges, key, work_dir=f"{work_root}/{tag}").select(
+        delta = contracted_update_by_key(store.read(), edges, key, work_dir=f"{work_root}/{tag}").select(
             key, "node", F.col("new_component").alias("component"))
-        kept = stored.join(delta.select(key, "node"), [key, "node"], "left_anti")
-        store.commit(kept.unionByName(delta), tag)
+        store.upsert(delta, [key, "node"], tag)
     return apply
 
 

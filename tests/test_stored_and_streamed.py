@@ -114,6 +114,18 @@ def test_days_are_utc_in_any_session(spark, scratch):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def test_live_labels_go_on_after_a_stop(spark, scratch):
+    link = lambda a, b: (a, b, "Web ", at(1), at(1))
+    runs = [([[link(5, 6), link(8, 9)], [link(9, 6), link(None, 4)]], {4: 4, 5: 5, 6: 5, 8: 5, 9: 5}),
+            ([[link(9, 1)]], {1: 1, 4: 4, 5: 1, 6: 1, 8: 1, 9: 1})]
+    for k, (batches, labels) in enumerate(runs):
+        landed(spark, f"{scratch}/land/{k}", batches)
+        for _ in range(2):  # the second run finds nothing new
+            stream = landed(spark, f"{scratch}/land", [])
+            ls.start_link_components(stream, f"{scratch}/store", f"{scratch}/ck").awaitTermination()
+            assert rows(ls.current_labels(spark, f"{scratch}/store")) == [("web", *x) for x in labels.items()]
+
+
 def test_component_estimates_are_close(spark, data_root):
     links = spark.read.parquet(f"{data_root}/sf0.01/links.parquet")
     exact = {r.graph: r.n for r in named_graphs.link_components(links).where("node = component").groupBy("graph").agg(F.count("*").alias("n")).collect()}
