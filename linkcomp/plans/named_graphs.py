@@ -279,18 +279,24 @@ def link_graph_report(links: DataFrame, catalog: DataFrame,
 
 # -- hubs ------------------------------------------------------------------------
 
+def links_without_hubs(links: DataFrame, degrees: DataFrame, min_degree: int) -> DataFrame:
+    """``graph, src, dst`` of the rows that touch no hub. ``degrees`` is a stored table, so that the rows of a
+    hub, all with one key, can be split over tasks."""
+    hubs = degrees.where(F.col("degree") >= min_degree).select("graph", "node")
+    return (
+        named_links(links).select("graph", "src", "dst")
+        .join(hubs.withColumnRenamed("node", "src"), ["graph", "src"], "left_anti")
+        .join(hubs.withColumnRenamed("node", "dst"), ["graph", "dst"], "left_anti")
+    )
+
+
 def components_without_hubs(links: DataFrame, min_degree: int = DEFAULT_MIN_DEGREE,
                             degrees: DataFrame | None = None) -> DataFrame:
     """``graph, node, component`` for every non-hub node after removing hubs
     (degree >= ``min_degree``) and every row touching one."""
     degrees = degrees if degrees is not None else stored_degrees(links)
-    hubs = degrees.where(F.col("degree") >= min_degree).select("graph", "node")
     keep_nodes = degrees.where(F.col("degree") < min_degree).select("graph", "node")
-    g = named_links(links).select("graph", "src", "dst")
-    rows = (
-        g.join(hubs.withColumnRenamed("node", "src"), ["graph", "src"], "left_anti")
-        .join(hubs.withColumnRenamed("node", "dst"), ["graph", "dst"], "left_anti")
-    )
+    rows = links_without_hubs(links, degrees, min_degree)
     # Every non-hub node keeps a row, even if all its links went to hubs.
     lone = keep_nodes.select("graph", F.col("node").alias("src"), F.lit(None).cast("bigint").alias("dst"))
     return connected_components(rows.unionByName(lone), keys=["graph"])

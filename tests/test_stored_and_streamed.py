@@ -50,6 +50,24 @@ def test_a_hub_is_split_over_tasks(spark, skewed, scratch, step, pair):
     assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_hub_is_split_as_it_is_removed(spark, skewed, scratch):
+    star = spark.range(10, 200_010).selectExpr("7L src", "id dst", "'web' graph").unionByName(
+        spark.range(300_000, 300_500).selectExpr("id src", "id + 1 dst", "'web' graph"))
+    star.repartition(16).write.parquet(f"{scratch}/links")
+    spark.createDataFrame([("web", 7, 200_000)], "graph string, node bigint, degree bigint").write.parquet(f"{scratch}/degrees")
+    out = named_graphs.links_without_hubs(spark.read.parquet(f"{scratch}/links"), spark.read.parquet(f"{scratch}/degrees"), 100)
+    assert len(out.collect()) == 500
+    assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_component_is_split_as_it_is_relabelled(spark, skewed, scratch):
+    spark.range(50, 200_050).selectExpr("'web' graph", "id node", "50L component").repartition(16).write.parquet(f"{scratch}/labels")
+    before, links = spark.read.parquet(f"{scratch}/labels"), spark.createDataFrame([(60, 1, "web", at(1), at(1))], LINK)
+    out = incremental.contracted_update(before, links)
+    assert len(out.collect()) == 200_001
+    assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_reused_folder_with_other_edges_gives_their_labels(spark, scratch):
     edges = lambda *pairs: spark.createDataFrame(pairs, "src bigint, dst bigint")
     for pairs, labels in (([(1, 2), (2, 3)], [(1, 1), (2, 1), (3, 1)]), ([(5, 6)], [(5, 5), (6, 5)]), ([(5, 6)], [(5, 5), (6, 5)])):
