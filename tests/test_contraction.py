@@ -17,6 +17,6 @@ def test_rows_of_a_node_stay_together(monkeypatch):
     monkeypatch.setattr(contraction, "ROWS_AT_ONCE", 4)
     nodes = [1, 1, 2, 2, 2, 2, 2, 2, 2, 3, 4, 5, 5, 5]
     batches = [pa.record_batch({"src": nodes[k:k + 3], "dst": nodes[k:k + 3]}) for k in range(0, len(nodes), 3)]
-    parts = [part["src"].to_pylist() for part in contraction._in_parts(iter(batches), True)]
+    parts = [part["src"].to_pylist() for part in contraction.in_parts(iter(batches), "src")]
     assert sum(parts, []) == nodes and len(parts) > 2
     assert not any(set(a) & set(b) for a, b in zip(parts, parts[1:]))

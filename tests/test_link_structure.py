@@ -6,9 +6,11 @@ from collections import Counter, defaultdict, deque
 
 import pytest
 
+from linkcomp.operators.distances import component_hops
 from linkcomp.operators.forests import spanning_forest
 from linkcomp.operators.merge_tree import merge_tree
 from linkcomp.plans import exports, link_structure
+from linkcomp.plans.named_graphs import named_links
 from tests.union_find import components
 
 LINKS = "src bigint, dst bigint, graph string, added_at timestamp, received_at timestamp"
@@ -102,6 +104,13 @@ def test_shortest_paths(rows, links):
         assert r.hops == 0 or r.next_node in near[r.graph, r.node] and want[r.graph, r.next_node][1] == r.hops - 1
 
 
+def test_large_components_are_searched_by_rounds(short):
+    """Both ways to search give the same rows."""
+    named = named_links(short)
+    found = [sorted(map(str, component_hops(named, keys=["graph"], links_a_task=n).collect())) for n in (8, 1_000_000)]
+    assert found[0] == found[1] and len(found[0]) > 100
+
+
 def test_diameter_bound_of_a_long_path(rows, links):
     want = defaultdict(list)
     for (graph, _), (root, n) in hops(neighbours(rows)[0]).items():
