@@ -6,6 +6,7 @@ from collections import Counter, defaultdict, deque
 
 import pytest
 
+from linkcomp.operators import merge_tree as module
 from linkcomp.operators.distances import component_hops
 from linkcomp.operators.forests import spanning_forest
 from linkcomp.operators.merge_tree import merge_tree
@@ -233,6 +234,34 @@ def test_merge_tree_sizes(spark):
     assert {tuple(r) for r in got} == {(0, 2, 1, 1), (1, 4, 3, 1), (1, 5, 3, 1), (5, 3, 1, 3), (6, 1, 0, 5)}
 
 
+def test_merge_tree_of_large_components(spark):
+    draw = random.Random(5)
+    links = [(draw.choice("ab"), draw.randrange(60), draw.randrange(60), draw.randrange(20)) for _ in range(90)]
+    links += [("b", 100 + k, 101 + k, 7) for k in range(12)]  # one step with more links than a task takes
+    made = spark.createDataFrame(links, "g string, src bigint, dst bigint, step int")
+
+    expected, before = set(), {}
+    for step in range(20):
+        pairs = {g: [(a, b) for h, a, b, s in links if h == g and s <= step] for g in "ab"}
+        now = {(g, node): root for g in "ab" for node, root in components({n for pair in pairs[g] for n in pair}, pairs[g]).items()}
+        sizes = Counter((g, before.get((g, node), node)) for g, node in now)
+        expected |= {(g, step, node, root, sizes[g, node]) for (g, node), root in now.items()
+                     if before.get((g, node), node) == node != root}
+        before = now
+    for links_a_task in (5, 1000):
+        got = merge_tree(made, keys=["g"], links_a_task=links_a_task).collect()
+        assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+def test_many_steps_label_small_components_once(spark, monkeypatch):
+    runs = []
+    label = module.connected_components
+    monkeypatch.setattr(module, "connected_components", lambda *args, **kwargs: runs.append(1) or label(*args, **kwargs))
+    links = spark.range(500).selectExpr("id src", "id + 1 dst", "id step")
+    assert module.merge_tree(links).count() == 500
+    assert len(runs) == 1
+
+
 def test_forest_month_by_month(rows, short, scratch):
     got = link_structure.monthly_link_forest(short, f"{scratch}/forest")
     entered = got.collect()
