@@ -147,7 +147,7 @@ def reference_round_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_components(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     work_dir: str | None = None) -> DataFrame:
     """Per-graph labels; also written as CSV sorted by graph and node to ``out_dir``."""
-    mapping = ng.link_components(_links(spark, data_dir), work_dir=work_dir)
+    mapping = ng.stored_components(_links(spark, data_dir), work_dir=work_dir)
     wg.write_components_csv(mapping, _out(spark, out_dir, "link-components-csv"), mode="overwrite",
                             keys=("graph",))
     return mapping

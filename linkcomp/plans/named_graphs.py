@@ -61,13 +61,13 @@ def link_components(links: DataFrame, work_dir: str | None = None,
                                 work_dir=work_dir)
 
 
-def stored_components(links: DataFrame) -> DataFrame:
+def stored_components(links: DataFrame, work_dir: str | None = None) -> DataFrame:
     """:func:`link_components` as a stored table, for plans that join it to links.
 
     Its parts are then put together once, and adaptive execution can split the rows
     of a much-linked node in those joins."""
     path = fresh_work_dir(links.sparkSession, "link-components")
-    link_components(links).write.parquet(path)
+    link_components(links, work_dir).write.parquet(path)
     return links.sparkSession.read.parquet(path)
 
 
