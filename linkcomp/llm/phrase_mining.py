@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,11 @@ from pyspark.sql import functions as F
 from linkcomp.workspace import fresh_work_dir
 
 #: Bytes of text taken apart at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Words after which a task numbers them afresh, so that three numbers fit in 63 bits.
 MOST_WORDS = 1 << 20
 #: Phrases held in a task before they are summed up.
-HELD = 1 << 22
+HELD = 1 << 21
 #: Occurrences of phrases in a part of the hash space, about.
 PART_MASS = 1 << 22
 #: Bits of a hash that say where it stands in the filter of the second reading. A larger
@@ -96,7 +97,7 @@ class Phrases:
             words = before + data.replace(_END, b" \xff ").split()
             found = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
             before = words[-2:]
-            new = list(self.numbers)[len(self.words) + 1:]
+            new = list(islice(self.numbers, len(self.words) + 1, None))
             self.words += new
             self.hashes = np.concatenate([
                 self.hashes[:-1], np.fromiter(map(xxhash.xxh3_64_intdigest, new), np.uint64, len(new)), self.hashes[-1:]])

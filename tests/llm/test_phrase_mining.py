@@ -1,6 +1,7 @@
 """Phrase mining against counting everything."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -96,3 +97,15 @@ def test_scores_are_exact(spark):
     df = spark.createDataFrame(counts, "a bigint, l bigint, r bigint")
     got = [r.score for r in df.select(phrase_mining._score("a", "l", "r").alias("score")).collect()]
     assert got == [1_000_000 * a * a // (left * right) for a, left, right in counts]
+
+
+def test_a_task_holds_little_besides_its_words():
+    draw = np.random.default_rng(3)
+    texts = [" ".join(map(str, draw.integers(0, 5000, 100_000))) for _ in range(30)]
+    batch = pa.record_batch({"lang": ["en"] * len(texts), "text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(sum(part["mass"].to_pylist()) for part in phrase_mining._hash_counts(2)(iter([batch]))) == 30 * (99_999 + 99_998)
+        assert tracemalloc.get_traced_memory()[1] < 250e6
+    finally:
+        tracemalloc.stop()
