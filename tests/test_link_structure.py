@@ -155,6 +155,13 @@ def test_cut_nodes(rows, short):
                 want.add((graph, lost, len(sizes), len(rest) - max(sizes.values())))
     got = link_structure.cut_nodes(short).collect()
     assert set(map(tuple, got)) == want and len(got) == len(want) > 100
+    spread = link_structure.cut_nodes(short, links_a_task=8).collect()
+    assert set(map(tuple, spread)) == want and len(spread) == len(want)
+
+
+def test_cut_nodes_of_small_components_take_no_rounds(short, monkeypatch):
+    monkeypatch.setattr(link_structure, "subtree_sums", None)
+    assert link_structure.cut_nodes(short).count() > 100
 
 
 def test_every_link_of_a_long_path_is_a_bridge(links):
