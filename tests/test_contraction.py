@@ -1,3 +1,4 @@
+import numpy as np
 import pyarrow as pa
 
 from linkcomp.operators import contraction
@@ -20,3 +21,15 @@ def test_rows_of_a_node_stay_together(monkeypatch):
     parts = [part["src"].to_pylist() for part in contraction.in_parts(iter(batches), "src")]
     assert sum(parts, []) == nodes and len(parts) > 2
     assert not any(set(a) & set(b) for a, b in zip(parts, parts[1:]))
+
+
+def test_nodes_leave_a_task_by_rising_ids():
+    """Neighbouring ids share most of their bytes, so shuffled and stored rows compress well."""
+    src, dst = [50, -3, 50, 7, 2**62], [7, 90, 50, -3, 7]
+    for graph in ("aaaaa", "abaab"):
+        rows = pa.table({"g": list(graph), "src": src, "dst": dst})
+        a, b, at, ids = contraction.numbered(rows, ["g"])
+        names = [graph[k] for k in at]
+        assert [(names[x], ids[x], names[y], ids[y]) for x, y in zip(a, b)] == [(g, s, g, d) for g, s, d in zip(graph, src, dst)]
+        assert len(set(zip(names, ids.tolist()))) == len(ids)
+        assert all((np.diff(ids[[n == g for n in names]]) > 0).all() for g in set(graph))
