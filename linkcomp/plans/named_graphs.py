@@ -54,11 +54,11 @@ def graph_nodes(links: DataFrame) -> DataFrame:
 
 
 def link_components(links: DataFrame, work_dir: str | None = None,
-                    max_iters: int = 50) -> DataFrame:
-    """``graph, node, component``: each node of each named graph labelled with
+                    max_iters: int = 50, only: DataFrame | None = None) -> DataFrame:
+    """``graph, node, component``: each node of each named graph, or of ``only``, labelled with
     the smallest id joined to it by that graph's links."""
     return connected_components(named_links(links), keys=["graph"], max_iters=max_iters,
-                                work_dir=work_dir)
+                                work_dir=work_dir, only=only)
 
 
 def stored_components(links: DataFrame, work_dir: str | None = None) -> DataFrame:
@@ -215,7 +215,11 @@ def top_hubs(links: DataFrame, n: int = 20) -> DataFrame:
     distinct neighbours per graph, ties to the smaller id."""
     w = Window.partitionBy("graph").orderBy(F.col("degree").desc(), F.col("node").asc())
     top = node_degree(links).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return top.join(link_components(links), ["graph", "node"]).select(
+    # Stored, so that these few nodes are known before labels are joined to all.
+    path = fresh_work_dir(links.sparkSession, "top-hubs")
+    top.write.parquet(path)
+    top = links.sparkSession.read.parquet(path)
+    return top.join(link_components(links, only=top), ["graph", "node"]).select(
         "graph", F.col("rank").cast("int"), "node", "degree", "component")
 
 

@@ -48,6 +48,13 @@ def test_edge_cases(spark, rows, expected):
     assert mapping(out) == expected
 
 
+def test_labels_of_some_nodes(spark):
+    edges = spark.createDataFrame([("a", 1, 2), ("a", 2, 3), ("b", 3, 9), ("b", 5, None)], f"g string, {EDGES}")
+    only = spark.createDataFrame([("a", 3), ("b", 9), ("b", 5), ("b", 1)], "g string, node bigint")
+    out = connected_components(edges, keys=["g"], only=only)
+    assert sorted(map(tuple, out.collect())) == [("a", 3, 1), ("b", 5, 5), ("b", 9, 3)]
+
+
 def test_keep_isolated_false_drops_singletons(spark):
     rows = [(5, 5), (7, None), (1, 2)]
     out = connected_components(spark.createDataFrame(rows, EDGES), keep_isolated=False)
