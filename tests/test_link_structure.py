@@ -269,6 +269,14 @@ def test_many_steps_label_small_components_once(spark, monkeypatch):
     assert len(runs) == 1
 
 
+def test_merge_tree_joins_links_as_they_came(spark, monkeypatch):
+    """Links delivered together often belong together, which sorting them by pairs would undo."""
+    joined, label = [], module.connected_components
+    monkeypatch.setattr(module, "connected_components", lambda edges, **how: joined.append(edges) or label(edges, **how))
+    links = spark.createDataFrame([(2, 1, 0), (3, 2, 1)], "src bigint, dst bigint, step int")
+    assert merge_tree(links).count() == 2 and joined[0] is links
+
+
 def test_forest_month_by_month(rows, short, scratch):
     got = link_structure.monthly_link_forest(short, f"{scratch}/forest")
     entered = got.collect()
