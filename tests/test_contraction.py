@@ -33,3 +33,18 @@ def test_nodes_leave_a_task_by_rising_ids():
         assert [(names[x], ids[x], names[y], ids[y]) for x, y in zip(a, b)] == [(g, s, g, d) for g, s, d in zip(graph, src, dst)]
         assert len(set(zip(names, ids.tolist()))) == len(ids)
         assert all((np.diff(ids[[n == g for n in names]]) > 0).all() for g in set(graph))
+
+
+def test_first_labels_hold_each_smallest_id(spark):
+    """Else all nodes would have to be read again to find a component's smallest id."""
+    links = spark.range(5_000).selectExpr("'a' g", "id * 7919 % 5001 - 2500 src", "(id + 1) * 7919 % 5001 - 2500 dst").repartition(8)
+    nodes = contraction.contracted(links, ["g"], smallest=True).where("done").localCheckpoint()
+    assert nodes.count() == 5_001 and nodes.where("dst > src").count() == 0
+    assert nodes.agg({"dst": "min"}).first()[0] == -2500
+
+
+def test_more_links_than_a_search_takes_meet_in_a_task(monkeypatch):
+    monkeypatch.setattr(contraction, "ROWS_AT_ONCE", 2)
+    rows = [pa.record_batch({"src": [k + 1], "dst": [k]}) for k in range(12)]
+    labels = {label for batch in contraction._combine([], True)(iter(rows)) for label in batch["dst"].to_pylist()}
+    assert labels == {0}
