@@ -7,7 +7,7 @@ from collections import Counter, defaultdict, deque
 import pytest
 
 from linkcomp.operators import merge_tree as module
-from linkcomp.operators.distances import component_hops
+from linkcomp.operators.distances import component_hops, labelled_links
 from linkcomp.operators.forests import spanning_forest
 from linkcomp.operators.merge_tree import merge_tree
 from linkcomp.plans import exports, link_structure
@@ -112,6 +112,16 @@ def test_large_components_are_searched_by_rounds(short):
     assert found[0] == found[1] and len(found[0]) > 100
 
 
+def test_repeated_links_are_sorted_out_only_in_large_components(spark, scratch):
+    """Small components need no shuffle of all links for it: their tasks give the same rows either way."""
+    once = [(1, 2), (2, 3), (3, 1), (3, 4), (10, 11)]
+    edges = spark.createDataFrame(3 * once + [(b, a) for a, b in once], "src bigint, dst bigint")
+    links = labelled_links(edges, [], "src", "dst", scratch, 10)
+    assert links.small.count() == 4 and links.large.count() == 4
+    found = [sorted(map(str, component_hops(edges, links_a_task=n).collect())) for n in (1, 10, 100)]
+    assert found[0] == found[1] == found[2] and len(found[0]) == 6
+
+
 def test_diameter_bound_of_a_long_path(rows, links):
     want = defaultdict(list)
     for (graph, _), (root, n) in hops(neighbours(rows)[0]).items():
